@@ -51,7 +51,7 @@ class LinkGraph:
 
 def remove_red_links(links: DataFrame, titles: DataFrame) -> DataFrame:
     """Keep ``links`` rows whose ``dst`` is one of ``titles`` (left semi-join)."""
-    return links.join(titles.select(F.col("title").alias("dst")), "dst", "left_semi")
+    return links.join(titles.select(F.col("title").alias("dst")), "dst", "left_semi").select("src", "dst")
 
 
 def distinct_edges(links: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@
 Rank sent to a title outside ``V`` is lost, and so is the share a dangling
 page keeps for its placeholder link; ranks need not sum to 1.
 
-Physical plan of one step.  ``links`` (``src, dst, divisor``) is hash
-partitioned by ``src`` and ``vertices`` (``title, divisor``) by ``title``,
-both into the same number of partitions and materialized once.  The rank
-vector comes out of the previous step partitioned by ``title``, so
+Physical plan of one step.  ``links`` (``src, dst, divisor``) is stored as a
+table bucketed by ``src`` and ``vertices`` (``title, divisor``) as one
+bucketed by ``title``, both with the same bucket count, which is also the
+shuffle partition count.  The rank vector comes out of the previous step
+partitioned by ``title``, so
 
 1. ``links JOIN ranks ON src = title`` needs no exchange;
 2. ``GROUP BY dst`` is the one exchange per step, partially aggregated on
@@ -22,8 +23,8 @@ vector comes out of the previous step partitioned by ``title``, so
    the next iteration.
 
 The rank vector is used once per step, so the plan grows linearly, and it is
-checkpointed to the cluster's checkpoint directory every few steps, so a lost
-executor costs at most that many steps of recomputation.
+saved as a bucketed table every few steps (and at every kept iteration), so
+a lost executor costs at most that many steps of recomputation.
 """
 
 from __future__ import annotations
@@ -31,14 +32,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.order import rank_order
 from linkrank.operators.graph import LinkGraph, ranked_vertices
 from linkrank.operators.positions import with_positions
-from linkrank.session import ensure_checkpoint_dir
+from linkrank.sources.staging import save_bucketed
 
 DAMPING = 0.85
 ITERATIONS = 8
@@ -59,32 +59,23 @@ class RankGraph:
     n: int
     partitions: int
 
-    def release(self) -> None:
-        self.links.unpersist()
-        self.vertices.unpersist()
-
 
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint directory and cache the result.
-
-    The checkpoint cuts the lineage and survives executor loss; the cache
-    keeps repeated reads in memory.  The hash partitioning of ``df`` is kept.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+def save_ranks(ranks: DataFrame, partitions: int) -> DataFrame:
+    """Store a rank vector as a table bucketed by ``title``."""
+    return save_bucketed(ranks, "title", partitions, "ranks")
 
 
 def prepare(graph: LinkGraph, partitions: int | None = None) -> RankGraph:
     """Lay out ``graph`` for iteration (see the module notes)."""
     spark = graph.edges.sparkSession
     p = partitions or default_partitions(spark)
-    vertices = materialize(ranked_vertices(graph.edges, graph.dangling).repartition(p, "title"))
+    vertices = save_bucketed(ranked_vertices(graph.edges, graph.dangling), "title", p, "vertices")
     by_src = vertices.select(F.col("title").alias("src"), "divisor")
-    links = materialize(graph.edges.select("src", "dst").repartition(p, "src").join(by_src, "src"))
+    links = save_bucketed(graph.edges.select("src", "dst").join(by_src, "src"), "src", p, "links")
     return RankGraph(links=links, vertices=vertices, n=graph.n, partitions=p)
 
 
@@ -139,15 +130,11 @@ def iterate(graph: RankGraph, ranks: DataFrame, steps: int, damping: float = DAM
     """
     keep = set(keep)
     kept: dict[int, DataFrame] = {}
-    previous = None
     for k in range(first, first + steps):
         ranks = pagerank_step(graph, ranks, damping)
         last = k == first + steps - 1
         if k in keep or last or on_step is not None or (k - first + 1) % checkpoint_every == 0:
-            ranks = materialize(ranks)
-            if previous is not None and previous not in kept.values():
-                previous.unpersist()
-            previous = ranks
+            ranks = save_ranks(ranks, graph.partitions)
             if on_step is not None:
                 on_step(k, ranks)
         if k in keep:

@@ -23,7 +23,7 @@ from linkrank.operators import rank as rk
 from linkrank.operators.graph import LinkGraph, adjacency_list, build_link_graph
 from linkrank.session import scratch_path
 from linkrank.sources import results
-from linkrank.sources.tables import wiki_records
+from linkrank.plans.common import records_of
 
 REPORT_ITERATIONS = (1, 8)
 
@@ -73,7 +73,7 @@ def wiki_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
     Result files go to a fresh folder under the checkpoint directory.
     """
-    return rank_wiki(wiki_records(spark, root), scratch_path(spark, "wiki_pagerank"))
+    return rank_wiki(records_of(spark, root), scratch_path(spark, "wiki_pagerank"))
 
 
 # Reference SQL (DuckDB dialect) for the GRAPH rule over a ``wiki_records``
