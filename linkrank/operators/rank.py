@@ -29,10 +29,11 @@ a lost executor costs at most that many steps of recomputation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.order import rank_order
@@ -186,3 +187,59 @@ def sort_ranks(ranks: DataFrame, position: str = "position") -> DataFrame:
 def report(ranks: DataFrame, n: int, factor: float = THRESHOLD_FACTOR) -> DataFrame:
     """``position, title, rank`` of the pages above ``factor / N``, best first."""
     return sort_ranks(rank_threshold(ranks, n, factor))
+
+
+def rank_change(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Frame of ``title, rank, change`` where ``change = |new - old|``."""
+    previous = old.select("title", F.col("rank").alias("old"))
+    return new.join(previous, "title", "left").select(
+        "title", "rank", F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0))).alias("change"))
+
+
+def iterate_until_converged(graph: RankGraph, ranks: DataFrame, step, tolerance: float = 1e-10,
+                            max_iterations: int = 200) -> tuple[DataFrame, int]:
+    """Apply ``step(ranks)`` until the L1 change of a step is below ``tolerance``.
+
+    Steps run in chunks, one job per chunk: the chunk's steps are chained in
+    one plan, the last step's vector is saved as a bucketed table, and the
+    L1 change of that last step is gathered by an ``Observation`` on the
+    same write.  (The second use of the next-to-last vector reuses its
+    shuffle, so nothing is computed twice.)  The change of a contraction
+    falls geometrically, so after two chunks the observed rate predicts how
+    many steps remain; each chunk covers half of that, and chunks near the
+    end are two steps long, so the reported step count is at most one past
+    the first step whose change is below ``tolerance``.  Returns the last
+    vector and the number of steps taken.
+    """
+    current = save_ranks(ranks, graph.partitions)
+    k, chunk, last_change = 0, 2, None
+    while k < max_iterations:
+        size = max(1, min(chunk, max_iterations - k))
+        before = current
+        for _ in range(size - 1):
+            before = step(before)
+        observed = Observation(f"change_{k + size}")
+        changed = rank_change(step(before), before).observe(
+            observed, F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1"))
+        current = save_ranks(changed.select("title", "rank"), graph.partitions)
+        k += size
+        change = observed.get["l1"]
+        if change < tolerance:
+            return current, k
+        chunk = 2
+        if last_change is not None and 0.0 < change < last_change:
+            rate = (change / last_change) ** (1.0 / size)
+            remaining = math.log(tolerance / change) / math.log(rate)
+            chunk = int(max(2, min(16, remaining // 2)))
+        last_change = change
+    return current, k
+
+
+def pagerank_until_converged(graph: RankGraph, damping: float = DAMPING, tolerance: float = 1e-10,
+                             max_iterations: int = 200) -> tuple[DataFrame, int]:
+    """The RANK rule from ``1/N``, iterated until the L1 change drops below ``tolerance``."""
+    start = init_ranks(graph.vertices, graph.n)
+    if graph.n <= 0:
+        return start, 0
+    return iterate_until_converged(graph, start, lambda r: pagerank_step(graph, r, damping),
+                                   tolerance, max_iterations)

@@ -22,3 +22,8 @@ def graph_of(spark: SparkSession, root: str) -> LinkGraph:
 def ranked_graph_of(spark: SparkSession, root: str) -> rk.RankGraph:
     """The graph of ``root``'s records laid out for iteration."""
     return rk.prepare(graph_of(spark, root))
+
+
+def spread_table(spark: SparkSession, root: str, name: str, columns: tuple[str, ...]) -> DataFrame:
+    """Table ``name`` of ``root`` pruned to ``columns``, spread over the cores if needed."""
+    return spread(read_table(spark, root, name).select(*columns))

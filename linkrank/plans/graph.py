@@ -300,3 +300,10 @@ TOP_INLINKED_PAGES_SQL = (f"WITH {GRAPH_RULE_SQL}, c AS (SELECT dst AS title, co
 RANK_MASS_BY_ITERATION_SQL = PAGE_RANKS_SQL_8 + " " + " UNION ALL ".join(
     f"SELECT {k}::INTEGER AS iteration, count(*)::BIGINT AS ranked_pages, sum(rank) AS rank_sum, "
     f"max(rank) AS max_rank FROM r{k}" for k in range(9))
+
+
+def pagerank_until_converged(spark: SparkSession, root: str) -> DataFrame:
+    """The RANK rule iterated until the L1 change of a step is below 1e-10 (at most 200)."""
+    prepared = rk.prepare(graph_of(spark, root))
+    ranks, steps = rk.pagerank_until_converged(prepared)
+    return ranks.select("title", "rank", F.lit(steps).cast("int").alias("iterations"))

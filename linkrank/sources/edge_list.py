@@ -49,7 +49,7 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     count_ok = F.size(fields) == 3
     src, dst, n_text = fields[0], fields[1], fields[2]
     good = (F.col("line").isNotNull() & count_ok & (src != "") & (dst != "")
-            & n_text.rlike("^[0-9]+$"))
+            & n_text.rlike(r"^[0-9]+\z"))
     n = F.when(good, n_text.try_cast("bigint"))
     good = good & n.isNotNull() & (n > 0)
     return (lines.withColumn("good", F.coalesce(good, F.lit(False)))

@@ -17,7 +17,7 @@ from linkrank.functions.wiki import DANGLING_PLACEHOLDER
 from linkrank.sources import results
 
 TAB = "\t"
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def state_lines(state: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def parse_state_lines(lines: DataFrame) -> DataFrame:
     title, rank_text, n_text = fields[0], fields[1], fields[2]
     links = F.slice(fields, 4, F.greatest(F.size(fields) - 3, F.lit(1)))
     rank = F.when(rank_text.rlike(DECIMAL), rank_text.try_cast("double"))
-    n = F.when(n_text.rlike("^[0-9]+$"), n_text.try_cast("bigint"))
+    n = F.when(n_text.rlike(r"^[0-9]+\z"), n_text.try_cast("bigint"))
     good = (F.col("line").isNotNull() & (F.size(fields) >= 4) & (title != "")
             & rank.isNotNull() & ~F.isnan(rank) & (F.abs(rank) < F.lit(float("inf")))
             & n.isNotNull() & (n > 0))
