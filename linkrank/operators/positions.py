@@ -38,3 +38,24 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + local + 1).cast("long"))
             .drop("_rid", "_part", "_offset"))
+
+
+def number_in_file_order(df: DataFrame, name: str, file_col: str, block_col: str) -> DataFrame:
+    """Number ``df``'s rows from 1 within each file, in file order.
+
+    ``df`` must still be in the order its splits were read, with the file
+    path in ``file_col`` and the split's start offset in ``block_col``.
+    Rows of one split are contiguous in one partition, so a row's place is
+    the number of rows in earlier splits of its file plus its index in its
+    split.  Only one row per split is gathered, a table bounded by the
+    number of input splits.
+    """
+    tagged = df.withColumn("_rid", F.monotonically_increasing_id())
+    blocks = tagged.groupBy(file_col, block_col).agg(F.min("_rid").alias("_first"),
+                                                     F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(file_col).orderBy(block_col)
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select(file_col, block_col, "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), [file_col, block_col])
+            .withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long"))
+            .drop("_rid", "_first", "_offset"))
