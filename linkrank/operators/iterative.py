@@ -54,8 +54,8 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame],
 
 
 def until_converged(state: DataFrame, step: Callable[[DataFrame], DataFrame], value_cols: list[str],
-                    tolerance: float, max_rounds: int = MAX_ROUNDS,
-                    chain: bool = False) -> tuple[DataFrame, int]:
+                    tolerance: float, max_rounds: int = MAX_ROUNDS, chain: bool = False,
+                    keys: list[str] | None = None) -> tuple[DataFrame, int]:
     """Apply ``step`` until the L1 change of ``value_cols`` in one round is below ``tolerance``.
 
     Without ``chain`` every round's state is saved.  With ``chain``, rounds
@@ -64,8 +64,10 @@ def until_converged(state: DataFrame, step: Callable[[DataFrame], DataFrame], va
     the observed rate sets the next chunk to half of the rounds it predicts
     are left.  Chaining is only for steps that read the state once: a step
     that reads it twice (a global sum next to a join, say) would double the
-    plan with every chained round.
+    plan with every chained round.  ``keys`` identify a row (``title`` by
+    default); rows missing from the earlier round count as 0 there.
     """
+    keys = keys or ["title"]
     current = save_state(state)
     k, chunk, last_change = 0, 2 if chain else 1, None
     while k < max_rounds:
@@ -74,8 +76,8 @@ def until_converged(state: DataFrame, step: Callable[[DataFrame], DataFrame], va
         for _ in range(size - 1):
             before = step(before)
         after = step(before)
-        old = before.select("title", *[F.col(c).alias(f"_old_{c}") for c in value_cols])
-        joined = after.join(old, "title", "left")
+        old = before.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in value_cols])
+        joined = after.join(old, keys, "left")
         diff = sum(F.abs(F.col(c) - F.coalesce(F.col(f"_old_{c}"), F.lit(0.0))) for c in value_cols)
         observed = Observation(f"change_{k + size}")
         nxt = joined.select(*after.columns, diff.alias("_diff")).observe(
@@ -201,42 +203,64 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return cores.select("title", F.col("core").cast("int").alias("core"))
 
 
-def hits(edges: DataFrame, tolerance: float = 1e-13) -> DataFrame:
-    """``title, hub, authority``: HITS scores iterated to the fixed point.
+def hits(edges: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """``title, hub, authority``: HITS scores at the fixed point.
 
-    authority(v) = sum of hub(u) over edges (u, v); hub(u) = sum of the new
-    authority(v) over edges (u, v); each vector is scaled to unit length
-    with a scalar subquery of its norm.
+    authority = unit(A^T hub) and hub = unit(A authority), for the titles in
+    any edge.  The state is the unit hub vector; a round computes the
+    authorities from it, then the new hubs, each scaled by a scalar
+    subquery of its norm, and saves the hubs.  Stops when the hub vector
+    moves less than ``tolerance`` (L1) in a round.
     """
     p = partitions_of(edges)
     by_src = save_bucketed(edges.select(F.col("src").alias("title"), "dst"), "title", p, "by_src")
     by_dst = save_bucketed(edges.select(F.col("dst").alias("title"), "src"), "title", p, "by_dst")
-    nodes = by_src.select("title").unionByName(by_dst.select("title")).distinct()
-    start = nodes.select("title", F.lit(1.0).alias("hub"), F.lit(1.0).alias("authority"))
-
-    def normalized(df: DataFrame, col: str) -> DataFrame:
-        norm = df.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).scalar()
-        return df.select("title", (F.col(col) / norm).alias(col))
+    # The node set comes from the unbucketed edges: a union of two bucketed
+    # scans keeps each side's bucketing, and a distinct over it would only
+    # deduplicate within each side.
+    ends = edges.select(F.col("src").alias("title")).unionByName(edges.select(F.col("dst").alias("title")))
+    nodes = stored_by_title(ends.distinct(), "hits_nodes")
+    if nodes.count() == 0:
+        return nodes.select("title", F.lit(0.0).alias("hub"), F.lit(0.0).alias("authority"))
+
+    def authority(hub: DataFrame) -> DataFrame:
+        return (by_src.join(hub, "title").groupBy(F.col("dst").alias("title"))
+                .agg(F.sum("hub").alias("authority")))
+
+    def hub_of(auth: DataFrame) -> DataFrame:
+        return (by_dst.join(auth, "title").groupBy(F.col("src").alias("title"))
+                .agg(F.sum("authority").alias("hub")))
+
+    def unit(df: DataFrame, col: str) -> DataFrame:
+        full = nodes.join(df, "title", "left").select("title", F.coalesce(col, F.lit(0.0)).alias(col))
+        norm = full.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).scalar()
+        return full.select("title", (F.col(col) / norm).alias(col))
+
+    hub = stored_by_title(nodes.select("title", F.lit(1.0).alias("hub")), "hub")
+    for rounds in range(1, MAX_ROUNDS + 1):
+        fresh = unit(hub_of(unit(authority(hub), "authority")), "hub")
+        old = hub.select("title", F.col("hub").alias("_old"))
+        observed = Observation(f"hits_{rounds}")
+        moved = (fresh.join(old, "title", "left")
+                 .select("title", "hub", F.abs(F.col("hub") - F.coalesce("_old", F.lit(0.0))).alias("_d"))
+                 .observe(observed, F.sum("_d").alias("l1")))
+        hub = stored_by_title(moved.drop("_d"), "hub")
+        if observed.get["l1"] < tolerance:
+            break
+    auth = unit(authority(hub), "authority")
+    return hub.join(auth, "title").select("title", "hub", "authority")
 
-    def step(state: DataFrame) -> DataFrame:
-        auth_raw = (by_src.join(state.select("title", "hub"), "title")
-                    .groupBy(F.col("dst").alias("title")).agg(F.sum("hub").alias("authority")))
-        auth = nodes.join(auth_raw, "title", "left").select(
-            "title", F.coalesce("authority", F.lit(0.0)).alias("authority"))
-        auth = normalized(auth, "authority")
-        hub_raw = (by_dst.join(auth, "title")
-                   .groupBy(F.col("src").alias("title")).agg(F.sum("authority").alias("hub")))
-        hub = normalized(nodes.join(hub_raw, "title", "left").select(
-            "title", F.coalesce("hub", F.lit(0.0)).alias("hub")), "hub")
-        return hub.join(auth, "title").select("title", "hub", "authority")
 
-    state, _ = until_converged(start, step, ["hub", "authority"], tolerance)
-    return state
+def rank_tolerance(nodes: int, damping: float = 0.85) -> float:
+    """L1 change of one round at which a damped iteration has settled for 1e-6 relative accuracy."""
+    return 1e-8 * (1.0 - damping) / max(nodes, 1)
 
 
-def rank_tolerance(nodes: int) -> float:
-    """L1 step change at which a damped (0.85) iteration is within 1e-7 relative of its limit."""
-    return 1e-7 * 0.15 / max(nodes, 1) * (1 - 0.85) / 0.85
+def rank_links(edges: DataFrame, partitions: int) -> DataFrame:
+    """``title (= src), dst, out``: edges with their source's out-degree, bucketed by source."""
+    out = edges.groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("out"))
+    return save_bucketed(edges.select(F.col("src").alias("title"), "dst").join(out, "title"),
+                         "title", partitions, "links")
 
 
 def teleport_pagerank(nodes: DataFrame, edges: DataFrame, teleport: DataFrame | None = None,
@@ -244,84 +268,65 @@ def teleport_pagerank(nodes: DataFrame, edges: DataFrame, teleport: DataFrame |
     """``title, rank``: damped ranking over ``nodes`` that redistributes lost rank.
 
     ``teleport`` (``title, share``, shares summing to 1) is where random
-    jumps and the rank of nodes without out-links go; without it they go
-    uniformly to all nodes (textbook PageRank).  Iterated to the fixed point.
+    jumps go, and where the rank of titles without out-links goes; without
+    it both go uniformly to all nodes (textbook PageRank).
+
+    Because lost rank goes where the jumps go, the fixed point is the
+    solution ``x`` of ``x = (1-d) s + d P x`` in which that rank is simply
+    dropped, divided by its sum (a known identity for PageRank with
+    dangling nodes).  So a round reads the vector once and needs no global
+    sum; rounds chain in one plan, and the single sum is taken at the end.
     """
     p = partitions_of(nodes)
     node_set = stored_by_title(nodes.select("title").distinct(), "nodes")
     count = node_set.count()
     if count == 0:
         return node_set.select("title", F.lit(0.0).alias("rank"))
-    out = edges.groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("out"))
-    links = save_bucketed(edges.select(F.col("src").alias("title"), "dst").join(out, "title"),
-                          "title", p, "links")
+    links = rank_links(edges, p)
     if teleport is None:
-        jumps = node_set.select("title", F.lit(1.0 / count).alias("share"))
-        start = node_set.select("title", F.lit(1.0 / count).alias("rank"))
+        base = node_set.select("title", F.lit(1.0 / count).alias("share"))
     else:
-        jumps = stored_by_title(teleport.select("title", "share"), "teleport")
-        start = jumps.select("title", F.col("share").alias("rank"))
-    sinks = node_set.join(out, "title", "left_anti")
-
-    def step(ranks: DataFrame) -> DataFrame:
-        lost = ranks.join(sinks, "title").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        incoming = (links.join(ranks, "title")
-                    .groupBy(F.col("dst").alias("title")).agg(F.sum(F.col("rank") / F.col("out")).alias("t")))
-        base = node_set.join(jumps, "title", "left").select(
+        base = node_set.join(teleport.select("title", "share"), "title", "left").select(
             "title", F.coalesce("share", F.lit(0.0)).alias("share"))
-        value = (F.lit(1.0 - damping) * F.col("share")
-                 + F.lit(damping) * (F.coalesce("t", F.lit(0.0)) + lost * F.col("share")))
+    base = stored_by_title(base, "teleport")
+
+    def step(x: DataFrame) -> DataFrame:
+        incoming = (links.join(x, "title").groupBy(F.col("dst").alias("title"))
+                    .agg(F.sum(F.col("rank") / F.col("out")).alias("t")))
+        value = F.lit(1.0 - damping) * F.col("share") + F.lit(damping) * F.coalesce("t", F.lit(0.0))
         return base.join(incoming, "title", "left").select("title", value.alias("rank"))
 
-    tol = tolerance if tolerance is not None else rank_tolerance(count)
-    ranks, _ = until_converged(start, step, ["rank"], tol)
-    return ranks
+    tol = tolerance if tolerance is not None else rank_tolerance(count, damping)
+    x, _ = until_converged(base.select("title", F.col("share").alias("rank")), step, ["rank"], tol,
+                           chain=True)
+    total = x.agg(F.sum("rank")).scalar()
+    return x.select("title", (F.col("rank") / total).alias("rank"))
 
 
 def seeded_pagerank(nodes: DataFrame, edges: DataFrame, seeds: DataFrame,
-                    damping: float = 0.85, tolerance: float = 1e-15) -> DataFrame:
+                    damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``seed, title, rank``: personalized ranking for each seed separately, in one loop.
 
     The state holds one row per (seed, reached title), so all seeds advance
     together; rows appear only where a seed's walk can reach.  Rank of
-    titles without out-links returns to the seed.
+    titles without out-links returns to the seed; as in
+    ``teleport_pagerank`` it is dropped during the rounds and restored by
+    dividing each seed's vector by its sum at the end.
     """
-    p = partitions_of(nodes)
-    out = edges.groupBy(F.col("src").alias("title")).agg(F.count(F.lit(1)).alias("out"))
-    links = save_bucketed(edges.select(F.col("src").alias("title"), "dst").join(out, "title"),
-                          "title", p, "links")
-    sinks = stored_by_title(nodes.select("title").distinct().join(out, "title", "left_anti"), "sinks")
-    start = seeds.select("seed", F.col("seed").alias("title"), F.lit(1.0).alias("rank"))
+    links = rank_links(edges, partitions_of(nodes))
+    jumps = seeds.select("seed", F.col("seed").alias("title"), F.lit(1.0 - damping).alias("t"))
 
-    def step(ranks: DataFrame) -> DataFrame:
-        lost = ranks.join(sinks, "title").groupBy("seed").agg(F.sum("rank").alias("lost"))
-        incoming = (links.join(ranks, "title")
-                    .groupBy("seed", F.col("dst").alias("title"))
-                    .agg(F.sum(F.col("rank") / F.col("out")).alias("t")))
-        back = (seeds.join(lost, "seed", "left")
-                .select("seed", F.col("seed").alias("title"),
-                        (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("lost", F.lit(0.0))).alias("t")))
-        moved = incoming.select("seed", "title", (F.lit(damping) * F.col("t")).alias("t"))
-        return (moved.unionByName(back).groupBy("seed", "title").agg(F.sum("t").alias("rank")))
-
-    state = save_bucketed(start, "title", p, "seeded")
-    k = 0
-    while k < MAX_ROUNDS:
-        size = 1
-        before = state
-        after = step(before)
-        old = before.select("seed", "title", F.col("rank").alias("_old"))
-        joined = after.join(old, ["seed", "title"], "full")
-        diff = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0)))
-        observed = Observation(f"seeded_{k + size}")
-        nxt = joined.select("seed", "title", F.coalesce("rank", F.lit(0.0)).alias("rank"),
-                            diff.alias("_d")).observe(observed, F.sum("_d").alias("l1"))
-        state = save_bucketed(nxt.drop("_d"), "title", p, "seeded")
-        k += size
-        change = observed.get["l1"] or 0.0
-        if change < tolerance:
-            break
-    return state
+    def step(x: DataFrame) -> DataFrame:
+        moved = (links.join(x, "title")
+                 .select("seed", F.col("dst").alias("title"),
+                         (F.lit(damping) * F.col("rank") / F.col("out")).alias("t")))
+        return moved.unionByName(jumps).groupBy("seed", "title").agg(F.sum("t").alias("rank"))
+
+    start = seeds.select("seed", F.col("seed").alias("title"), F.lit(1.0).alias("rank"))
+    x, _ = until_converged(start, step, ["rank"], tolerance, chain=True, keys=["seed", "title"])
+    totals = x.groupBy("seed").agg(F.sum("rank").alias("total"))
+    return x.join(F.broadcast(totals), "seed").select(
+        "seed", "title", (F.col("rank") / F.col("total")).alias("rank"))
 
 
 def strongly_connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
