@@ -132,3 +132,12 @@ def has_text_tag(xml: Column) -> Column:
 def has_special_name(name: Column) -> Column:
     """True when a title or target holds ``:``, ``#`` or ``/``."""
     return name.rlike("[:#/]")
+
+
+def utc_timestamp(value: Column) -> Column:
+    """A stored wall-clock time (UTC, with or without time zone) as a ``TIMESTAMP``.
+
+    Sessions run in UTC (see ``linkrank.session``), so the cast keeps the
+    instant unchanged.
+    """
+    return value.cast("timestamp")

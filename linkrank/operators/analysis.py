@@ -186,9 +186,9 @@ def dump_date(source_file):
 def dump_file_summary(records: DataFrame, late_after_days: int = 2) -> DataFrame:
     """Per source file: records, distinct titles, arrival window, late records."""
     title = wiki.title_of(F.col("xml"))
-    late = F.col("fetched_at") > dump_date(F.col("source_file")) + F.expr(
-        f"INTERVAL {late_after_days} DAYS")
-    rows = records.select("source_file", "fetched_at",
+    fetched = wiki.utc_timestamp(F.col("fetched_at"))
+    late = fetched > dump_date(F.col("source_file")) + F.expr(f"INTERVAL {late_after_days} DAYS")
+    rows = records.select("source_file", fetched.alias("fetched_at"),
                           F.when(wiki.is_valid_title(title), title).alias("title"),
                           F.when(late, 1).otherwise(0).alias("late"))
     return rows.groupBy("source_file").agg(
