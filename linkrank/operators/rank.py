@@ -71,12 +71,20 @@ def save_ranks(ranks: DataFrame, partitions: int) -> DataFrame:
 
 
 def prepare(graph: LinkGraph, partitions: int | None = None) -> RankGraph:
-    """Lay out ``graph`` for iteration (see the module notes)."""
+    """Lay out ``graph`` for iteration (see the module notes).
+
+    The edges are computed once and stored bucketed by ``src``;
+    ``graph.edges`` is switched to that table, so later uses of the graph
+    (the adjacency export, say) read it instead of rebuilding the edges.
+    The divisors are an aggregate per source over that table and the links
+    a join of the two, neither of which needs a shuffle of the edges.
+    """
     spark = graph.edges.sparkSession
     p = partitions or default_partitions(spark)
+    graph.edges = save_bucketed(graph.edges.select("src", "dst"), "src", p, "edges")
     vertices = save_bucketed(ranked_vertices(graph.edges, graph.dangling), "title", p, "vertices")
     by_src = vertices.select(F.col("title").alias("src"), "divisor")
-    links = save_bucketed(graph.edges.select("src", "dst").join(by_src, "src"), "src", p, "links")
+    links = save_bucketed(graph.edges.join(by_src, "src"), "src", p, "links")
     return RankGraph(links=links, vertices=vertices, n=graph.n, partitions=p)
 
 
