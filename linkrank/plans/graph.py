@@ -307,3 +307,43 @@ def pagerank_until_converged(spark: SparkSession, root: str) -> DataFrame:
     prepared = rk.prepare(graph_of(spark, root))
     ranks, steps = rk.pagerank_until_converged(prepared)
     return ranks.select("title", "rank", F.lit(steps).cast("int").alias("iterations"))
+
+RESOLVED_LINKS_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT src, dst, count(*)::BIGINT AS occurrences FROM occurrences "
+                      "WHERE dst IN (SELECT title FROM valid) GROUP BY src, dst")
+RED_LINK_REPORT_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT dst AS target, count(DISTINCT src)::BIGINT AS linking_pages, "
+                       "count(*)::BIGINT AS occurrences FROM occurrences "
+                       "WHERE dst NOT IN (SELECT title FROM valid) GROUP BY dst")
+PAGE_LINK_STATS_SQL = f"""WITH {GRAPH_RULE_SQL},
+t AS (SELECT DISTINCT title FROM valid),
+o AS (SELECT src, count(*) AS occ, count(DISTINCT dst) AS targets,
+             count(DISTINCT dst) FILTER (WHERE dst IN (SELECT title FROM t)) AS live
+      FROM occurrences GROUP BY src)
+SELECT t.title, coalesce(occ, 0)::BIGINT AS occurrences, coalesce(targets, 0)::BIGINT AS targets,
+       coalesce(live, 0)::BIGINT AS live_targets, (coalesce(targets, 0) - coalesce(live, 0))::BIGINT AS red_targets
+FROM t LEFT JOIN o ON o.src = t.title"""
+DEGREE_DISTRIBUTION_SQL = f"""WITH {GRAPH_RULE_SQL},
+t AS (SELECT DISTINCT title FROM valid),
+d AS (SELECT t.title,
+             (SELECT count(*) FROM edges e WHERE e.dst = t.title) AS in_d,
+             (SELECT count(*) FROM edges e WHERE e.src = t.title) AS out_d FROM t)
+SELECT 'in' AS direction, in_d::BIGINT AS degree, count(*)::BIGINT AS pages FROM d GROUP BY in_d
+UNION ALL
+SELECT 'out' AS direction, out_d::BIGINT AS degree, count(*)::BIGINT AS pages FROM d GROUP BY out_d"""
+TRIANGLE_COUNT_SQL = f"""WITH {GRAPH_RULE_SQL},
+u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst)
+SELECT count(*)::BIGINT AS triangles FROM u x JOIN u y ON x.a = y.a AND x.b < y.b
+JOIN u z ON z.a = x.b AND z.b = y.b"""
+EXPORT_ADJACENCY_AND_COUNT_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT v.title, "
+                                  "coalesce(list_sort(list(e.dst) FILTER (WHERE e.dst IS NOT NULL)), []) AS outlinks, "
+                                  "(SELECT n FROM total) AS n "
+                                  "FROM vertices v LEFT JOIN edges e ON e.src = v.title GROUP BY v.title")
+ADJACENCY_OUTPUT_SQL = (f"WITH {GRAPH_RULE_SQL}, a AS (SELECT v.title, "
+                        "coalesce(list_sort(list(e.dst) FILTER (WHERE e.dst IS NOT NULL)), []) AS outlinks "
+                        "FROM vertices v LEFT JOIN edges e ON e.src = v.title GROUP BY v.title) "
+                        "SELECT title || chr(9) || CASE WHEN len(outlinks) = 0 THEN ' ' "
+                        "ELSE array_to_string(outlinks, chr(9)) END || chr(9) AS line FROM a")
+PAGE_COUNT_OUTPUT_SQL = f"WITH {GRAPH_RULE_SQL} SELECT CAST(n AS VARCHAR) || chr(9) AS line FROM total"
+BUILD_RANK_STATE_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT v.title, 1::DOUBLE / (SELECT n FROM total) AS rank, "
+                        "(SELECT n FROM total) AS n, "
+                        "coalesce(list_sort(list(e.dst) FILTER (WHERE e.dst IS NOT NULL)), []) AS outlinks, "
+                        "v.divisor FROM vertices v LEFT JOIN edges e ON e.src = v.title GROUP BY v.title, v.divisor")
