@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,10 +17,19 @@ from linkrank.streaming import ingest
 
 @pytest.fixture(scope="module")
 def split_records(spark, data_dir):
-    """The smallest wiki_records table written as four files, one micro-batch each."""
+    """The smallest wiki_records table written as four files, one micro-batch each.
+
+    The files are written one after another and hold consecutive rows in
+    stored order, so the stream sees the rows in the order they are stored.
+    """
     src = spark.read.parquet(os.path.join(data_dir, "sf0.001", "wiki_records.parquet"))
+    rows = src.withColumn("_row", F.monotonically_increasing_id()).toPandas().sort_values("_row")
     folder = scratch_path(spark, "test_stream_records")
-    src.repartition(4).write.parquet(folder)
+    step = -(-len(rows) // 4)
+    for start in range(0, len(rows), step):
+        part = rows.iloc[start:start + step].drop(columns="_row")
+        spark.createDataFrame(part, src.schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
     return src, folder
 
 
