@@ -30,9 +30,8 @@ REPORT_ITERATIONS = (1, 8)
 
 def write_graph_results(graph: LinkGraph, output_root: str) -> None:
     """Write ``outlinks/`` and ``n/`` for a built graph."""
-    spark = graph.edges.sparkSession
-    results.write_adjacency(adjacency_list(graph.edges, graph.dangling), f"{output_root}/outlinks")
-    results.write_page_count(spark, graph.n, f"{output_root}/n")
+    results.write_results(graph.edges.sparkSession, adjacency_list(graph.edges, graph.dangling),
+                          graph.n, {}, output_root)
 
 
 def rank_graph(graph: LinkGraph, output_root: str | None = None,
@@ -49,7 +48,7 @@ def rank_graph(graph: LinkGraph, output_root: str | None = None,
     for k in report_iterations:
         rep = rk.report(vectors[k], graph.n, factor)
         if output_root is not None:
-            results.write_ranking(rep, f"{output_root}/iter{k}")
+            results.write_results(graph.edges.sparkSession, None, None, {k: rep}, output_root)
         reports.append(rep.select(F.lit(k).cast("int").alias("iteration"),
                                   F.col("position").cast("int").alias("position"),
                                   "title", "rank"))

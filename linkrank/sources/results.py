@@ -103,3 +103,18 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     lines = number_lines(spark.read.text(path))
     parts = F.split(F.col("value"), TAB, 2)
     return lines.select("line_no", parts[0].alias("title"), parts[1].cast("double").alias("rank"))
+
+
+def write_results(spark: SparkSession, adjacency: DataFrame | None, n: int | None,
+                  reports: dict[int, DataFrame], output_root: str) -> None:
+    """Route a run's results to their folders under ``output_root``.
+
+    ``adjacency`` goes to ``outlinks/``, ``n`` to ``n/`` and each report
+    ``k`` to ``iter<k>/``; a part that is ``None`` (or absent) is skipped.
+    """
+    if adjacency is not None:
+        write_adjacency(adjacency, f"{output_root}/outlinks")
+    if n is not None:
+        write_page_count(spark, n, f"{output_root}/n")
+    for k, report in sorted(reports.items()):
+        write_ranking(report, f"{output_root}/iter{k}")
