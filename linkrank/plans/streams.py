@@ -41,8 +41,7 @@ def streaming_inlink_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-target counts of linking records and link occurrences."""
     work = scratch_path(spark, "inlink_counts")
     ingest.inlink_counts(_stream(spark, root, "wiki_records"), f"{work}/counts", f"{work}/checkpoint")
-    counts = ingest.read_batches(spark, f"{work}/counts",
-                                 "target string, linking_records long, occurrences long")
+    counts = ingest.read_batches(spark, f"{work}/counts", ingest.COUNT_SCHEMA)
     last = counts.agg(F.max(ingest.BATCH)).first()[0]
     return counts.where(F.col(ingest.BATCH) == last).drop(ingest.BATCH)
 

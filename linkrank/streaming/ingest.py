@@ -50,12 +50,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
+def create_table(spark: SparkSession, path: str, schema: str) -> None:
+    """Create an empty batch table at ``path`` (batch ``-1``), so reads never miss it."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH}=-1")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows written by ``write_batch`` (optionally only batches before ``before``)."""
-    try:
-        df = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, {BATCH} long")
+    df = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
     return df if before is None else df.where(F.col(BATCH) < before)
 
 
@@ -65,6 +67,8 @@ QUARANTINE_SCHEMA = "rec_id long, problem string, xml string"
 
 def ingest_records(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Append parsed good records to ``table``; bad ones go to ``quarantine``."""
+    create_table(stream.sparkSession, table, RECORD_SCHEMA)
+    create_table(stream.sparkSession, quarantine, QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         xml = F.col("xml")
@@ -91,6 +95,7 @@ def upsert_pages(stream: DataFrame, table: str, checkpoint: str) -> None:
     version before ``k``; a replayed batch recomputes the same version.
     """
     spark = stream.sparkSession
+    create_table(spark, table, PAGE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, table, PAGE_SCHEMA, before=batch_id)
@@ -112,6 +117,9 @@ def latest_pages(spark: SparkSession, table: str) -> DataFrame:
     return versions.where(F.col(BATCH) == last).drop(BATCH)
 
 
+COUNT_SCHEMA = "target string, linking_records long, occurrences long"
+
+
 def inlink_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Running ``target, linking_records, occurrences`` kept in the stream's state.
 
@@ -127,6 +135,7 @@ def inlink_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
                   .select("target", F.size(F.filter("t", lambda x: x == F.col("target"))).alias("n")))
     counts = per_record.groupBy("target").agg(F.count(F.lit(1)).alias("linking_records"),
                                               F.sum("n").cast("long").alias("occurrences"))
+    create_table(stream.sparkSession, table, COUNT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
@@ -134,6 +143,9 @@ def inlink_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     run_batches(counts, handle, checkpoint, output_mode="complete")
 
 
+DAY_SCHEMA = "day_start timestamp, title string, n long"
+
+
 def daily_counts(stream: DataFrame, table: str, checkpoint: str, delay: str = "45 days") -> None:
     """Per UTC day of ``fetched_at``: records, valid records and distinct valid titles.
 
@@ -149,6 +161,7 @@ def daily_counts(stream: DataFrame, table: str, checkpoint: str, delay: str = "4
             .select("fetched_at", F.when(wiki.is_valid_title(title), title).alias("title")))
     per_title = rows.groupBy(F.window("fetched_at", "1 day").alias("w"), "title").agg(
         F.count(F.lit(1)).alias("n"))
+    create_table(stream.sparkSession, table, DAY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(F.col("w.start").alias("day_start"), "title", "n"), table, batch_id)
@@ -158,7 +171,7 @@ def daily_counts(stream: DataFrame, table: str, checkpoint: str, delay: str = "4
 
 def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
     """Fold the per-(day, title) updates of ``daily_counts`` into one row per day."""
-    updates = read_batches(spark, table, "day_start timestamp, title string, n long")
+    updates = read_batches(spark, table, DAY_SCHEMA)
     latest = updates.groupBy("day_start", "title").agg(F.max_by("n", BATCH).alias("n"))
     return latest.groupBy("day_start").agg(
         F.sum("n").cast("long").alias("records"),
@@ -179,6 +192,8 @@ def grow_edges(stream: DataFrame, folder: str, checkpoint: str) -> None:
     rest waiting.
     """
     spark = stream.sparkSession
+    for name, schema in (("titles", TITLE_SCHEMA), ("pending", EDGE_SCHEMA), ("edges", EDGE_SCHEMA)):
+        create_table(spark, f"{folder}/{name}", schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = rec.link_records(batch)
@@ -203,6 +218,7 @@ LINE_SCHEMA = "src string, dst string, n long"
 def load_lines(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Typed edge rows of good lines, each distinct line once; damaged lines quarantined."""
     spark = stream.sparkSession
+    create_table(spark, table, LINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = el.parse_edge_lines(batch)
