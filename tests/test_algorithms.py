@@ -211,3 +211,21 @@ def test_hits(spark, wiki):
             assert h == pytest.approx(hub[index[t]], rel=1e-6)
         if auth[index[t]] > 1e-6:
             assert a == pytest.approx(auth[index[t]], rel=1e-6)
+
+
+def test_seeded_pagerank_matches_single_seed_runs(spark, wiki):
+    graph, edges, titles = wiki
+    nodes = graph.edges.selectExpr("src AS title").union(graph.edges.selectExpr("dst AS title")).distinct()
+    seeds = [titles[7]]
+    seeds_df = spark.createDataFrame([(s,) for s in seeds], "seed string")
+    # A lower damping converges in fewer rounds; both ways of ranking take it alike.
+    got = {(r.seed, r.title): r.rank
+           for r in it.seeded_pagerank(nodes, graph.edges, seeds_df, damping=0.5,
+                                       tolerance=1e-14).collect()}
+    for seed in seeds:
+        teleport = spark.createDataFrame([(seed, 1.0)], "title string, share double")
+        want = {r.title: r.rank for r in it.teleport_pagerank(nodes, graph.edges, teleport, damping=0.5,
+                                                                tolerance=1e-11).collect()}
+        for title, value in want.items():
+            if value > 1e-6:
+                assert got[(seed, title)] == pytest.approx(value, rel=1e-5)
