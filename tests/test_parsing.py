@@ -7,8 +7,8 @@ import pytest
 from conftest import records_frame
 from linkrank.operators import records as rec
 
-# Body text and the link targets it must give, in order, before red links
-# and repeats are removed.
+# Body text, made up for the test, and the link targets it must give, in
+# order, before red links and repeats are removed.
 LINK_VECTORS = [
     ("[[A B]]", ["A_B"]),
     ("[[A|label]]", ["A"]),
@@ -41,6 +41,7 @@ def test_link_vectors(spark, body, expected):
 
 
 def test_titles_and_bodies(spark):
+    # Page records made up for the test, several deliberately malformed.
     blocks = [
         "<page><title>A b</title><text xml:space=\"preserve\">x</text></page>",
         "<page><title></title><text>x</text></page>",

@@ -14,8 +14,8 @@ from linkrank.plans.wiki import rank_wiki
 from linkrank.session import scratch_path
 from linkrank.sources import edge_list, rank_state, results
 
-# An eight-page dump covering repeated, red, labelled, nested and
-# entity-bearing links, a namespace page and a first-revision-only body.
+# An eight-page dump, made up for the test, covering repeated, red, labelled,
+# nested and entity-bearing links, a namespace page and a first-revision-only body.
 EIGHT_PAGES = [
     '<page><title>Alpha</title><revision><text xml:space="preserve">[[Beta Two]] [[Beta_Two|again]]\n'
     '[[Gamma]] [[Nowhere]] [[Only Red]]</text></revision></page>',
