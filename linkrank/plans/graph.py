@@ -347,3 +347,6 @@ BUILD_RANK_STATE_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT v.title, 1::DOUBLE / (SEL
                         "(SELECT n FROM total) AS n, "
                         "coalesce(list_sort(list(e.dst) FILTER (WHERE e.dst IS NOT NULL)), []) AS outlinks, "
                         "v.divisor FROM vertices v LEFT JOIN edges e ON e.src = v.title GROUP BY v.title, v.divisor")
+STREAMING_INLINK_COUNTS_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT dst AS target, "
+                               "count(DISTINCT rec_id)::BIGINT AS linking_records, count(*)::BIGINT AS occurrences "
+                               "FROM occurrences GROUP BY dst")

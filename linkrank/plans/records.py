@@ -192,3 +192,41 @@ SELECT source_file, count(*)::BIGINT AS records, count(DISTINCT title)::BIGINT A
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
        sum(CASE WHEN fetched_at > dump_day + INTERVAL 2 DAY THEN 1 ELSE 0 END)::BIGINT AS late_records
 FROM t GROUP BY source_file"""
+
+NAMESPACE_PAGE_COUNTS_SQL = r"""
+WITH v AS (
+  SELECT xml, replace(regexp_extract(xml, '(?s)<title>(.*?)</title>', 1), ' ', '_') AS title
+  FROM wiki_records WHERE regexp_matches(xml, '(?s)<title>(.*?)</title>')),
+w AS (
+  SELECT title,
+         CASE WHEN regexp_matches(xml, '(?s)<ns>(.*?)</ns>')
+              THEN TRY_CAST(trim(regexp_extract(xml, '(?s)<ns>(.*?)</ns>', 1)) AS INTEGER) END AS ns_id
+  FROM v WHERE title <> '')
+SELECT w.ns_id, n.prefix, count(*)::BIGINT AS records, count(DISTINCT w.title)::BIGINT AS titles
+FROM w LEFT JOIN namespaces n ON n.ns_id = w.ns_id GROUP BY w.ns_id, n.prefix"""
+
+LATEST_PAGE_REVISIONS_SQL = r"""
+WITH v AS (
+  SELECT rec_id, source_file, xml, replace(regexp_extract(xml, '(?s)<title>(.*?)</title>', 1), ' ', '_') AS title
+  FROM wiki_records WHERE regexp_matches(xml, '(?s)<title>(.*?)</title>')),
+r AS (
+  SELECT title, rec_id, source_file,
+         CASE WHEN regexp_matches(xml, '(?s)<timestamp>(.*?)</timestamp>')
+              THEN try_strptime(regexp_extract(xml, '(?s)<timestamp>(.*?)</timestamp>', 1), '%Y-%m-%dT%H:%M:%SZ') END
+           AS revision_time,
+         CASE WHEN strpos(xml, '<revision>') > 0
+              THEN TRY_CAST(regexp_extract(substr(xml, strpos(xml, '<revision>')), '(?s)<id>(.*?)</id>', 1) AS BIGINT) END
+           AS revision_id
+  FROM v WHERE title <> ''),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY title
+                               ORDER BY revision_time DESC NULLS LAST, revision_id DESC NULLS LAST, rec_id DESC) AS k
+  FROM r)
+SELECT title, rec_id, revision_time, source_file FROM ranked WHERE k = 1"""
+
+STREAMING_RECORD_INGEST_SQL = rf"""
+WITH b AS ({PAGE_BODIES_SQL})
+SELECT b.rec_id, b.title, b.has_text,
+       CAST(coalesce(len(regexp_extract_all(b.body, '\[\[([^\]]+)\]\]', 1)), 0) AS INTEGER) AS links,
+       w.fetched_at
+FROM b JOIN wiki_records w USING (rec_id)"""
