@@ -8,16 +8,29 @@ same partition count, need no exchange on the stored side.  The files are on
 shared storage: they cut the lineage and survive the loss of executors.
 A plain ``checkpoint()`` would cut the lineage too, but under adaptive
 execution it forgets the partitioning.
+
+A table that a later one replaces is dropped with :func:`drop_saved`, which
+removes only what this module wrote in the same run.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.session import scratch_path
 
+# Folder (and catalog table, if any) of each frame saved in this run, by the
+# frame's identity in the session.
+_saved: dict[str, tuple[str, str | None]] = {}
+
+
+def _remember(df: DataFrame, path: str, table: str | None = None) -> DataFrame:
+    df.staged_at = path
+    _saved[path] = (path, table)
+    return df
+
 
 def save_bucketed(df: DataFrame, key: str, buckets: int, name: str = "stage") -> DataFrame:
     """Write ``df`` bucketed by ``key`` into ``buckets`` buckets and read it back.
@@ -27,10 +40,11 @@ def save_bucketed(df: DataFrame, key: str, buckets: int, name: str = "stage") ->
     """
     spark = df.sparkSession
     table = f"linkrank_{name}_{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     (df.repartition(buckets, key).write.format("parquet")
-     .bucketBy(buckets, key).option("path", scratch_path(spark, name))
+     .bucketBy(buckets, key).option("path", path)
      .saveAsTable(table))
-    return spark.table(table)
+    return _remember(spark.table(table), path, table)
 
 
 def save_table(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -38,4 +52,24 @@ def save_table(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return _remember(spark.read.schema(df.schema).parquet(path), path)
+
+
+def drop_saved(df: DataFrame) -> None:
+    """Delete the files of a frame that ``save_table`` or ``save_bucketed`` returned.
+
+    Frames from anywhere else, and frames derived from a saved one, are left
+    alone.  The caller makes sure nothing reads the table any more.
+    """
+    path, table = _saved.pop(getattr(df, "staged_at", ""), (None, None))
+    if path is None:
+        return
+    spark = df.sparkSession
+    if table:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
