@@ -9,7 +9,7 @@ from linkrank.llm import decontamination as dc
 
 def test_same_matches_as_all_pairs(spark, documents):
     rng = random.Random(8)
-    words = ["".join(rng.choice("abcdeé") for _ in range(4)) for _ in range(3000)]
+    words = ["".join(rng.choice("abcde中") for _ in range(4)) for _ in range(3000)]
     text = lambda n: [rng.choice(words) for _ in range(n)]
     items = [text(n) for n in (1, 3, 5, 6, 20, 31, 40, 64, 65, 150, 400)] * 2
     docs = []
