@@ -84,7 +84,11 @@ def _places(docs: DataFrame, min_words: int, lines_per_chunk: int, with_text: bo
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and any others) with repeats cut from ``text``, and ``removed_chunks``."""
+    """``docs`` (``doc_id``, ``text`` and any others) with repeats cut from ``text``, and ``removed_chunks``.
+
+    An earlier column of that name is replaced.
+    """
+    docs = docs.drop("removed_chunks")
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     repeated = (_places(keyed, min_words, lines_per_chunk, True).groupBy("hash")
                 .agg(F.min("place").alias("first"), F.max("place").alias("final"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))

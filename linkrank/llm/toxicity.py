@@ -158,8 +158,8 @@ class ToxicityModel:
     slope: float
     offset: float
 
-    def score(self, docs: DataFrame, columns: list[str]) -> DataFrame:
-        """``columns`` of each row of ``docs`` and its ``score``."""
+    def score(self, docs: DataFrame, columns: list[str], name: str = "score") -> DataFrame:
+        """``columns`` of each row of ``docs``, and its score as column ``name``."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +169,9 @@ class ToxicityModel:
                 x = evidence(batch["text"], table, model.ratios, model.margin)
                 score = 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -30, 30)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[f"c{i}"] for i in range(len(columns))), pa.array(score)], [*columns, "score"])
+                    [*(batch[f"c{i}"] for i in range(len(columns))), pa.array(score)], [*columns, name])
 
-        schema = docs.select(*columns).schema.add("score", "double")
+        schema = docs.select(*columns).schema.add(name, "double")
         return docs.select("text", *(F.col(c).alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(of_batches, schema)
 
 
