@@ -10,14 +10,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import decontamination, line_dedup, packing, simhash_dedup, toxicity
 from linkrank.sources.staging import save_table
 from linkrank.sources.tables import read_table
 
-ROW = F.xxhash64("doc_id", "text")
+
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,17 +36,17 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    classes = simhash_dedup.near_duplicates(docs.select(ROW.alias("doc_id"), "text"))
+    classes = simhash_dedup.near_duplicates(docs.select(_row().alias("doc_id"), "text"))
     chosen = save_table(classes.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct(), "chosen")
-    return docs.withColumn("_row", ROW).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return docs.withColumn("_row", _row()).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
     items = read_table(spark, sf_dir, "benchmark")
-    found = decontamination.contained_items(docs.select(ROW.alias("doc_id"), "text"), items)
+    found = decontamination.contained_items(docs.select(_row().alias("doc_id"), "text"), items)
     held = save_table(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
-    return docs.withColumn("_row", ROW).join(held, "_row", "left_anti").select(docs.columns)
+    return docs.withColumn("_row", _row()).join(held, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
