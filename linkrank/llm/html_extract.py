@@ -33,6 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.sources.staging import save_table
 from linkrank.sources.tables import read_table
 
 MIN_PAGES = 10
@@ -200,7 +201,7 @@ def common_features(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance
     counts = (pages.select("host", "html").mapInArrow(of_batches, "host string, node long, feature long, pages long")
               .groupBy("host", "node", "feature").agg(F.sum("pages").alias("pages")))
     # A feature on k of m pages has importance 1 - log k / log m, so only k > m ** (1 - min_importance) matter.
-    often = counts.where(F.col("pages") > F.pow(F.lit(float(min_pages)), F.lit(1 - min_importance)))
+    often = save_table(counts.where(F.col("pages") > F.pow(F.lit(float(min_pages)), F.lit(1 - min_importance))), "site_features")
     nodes = often.where("feature = node").select("host", "node", F.col("pages").alias("all_pages"))
     low = (often.where("feature != node").join(nodes, ["host", "node"])
            .where((F.col("all_pages") >= min_pages)
@@ -222,7 +223,9 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: f
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(common_features(rows, min_pages, min_importance), "host", "left")
+    # Stored, so that Spark knows its size: it is sent to the pages if small, and else a large host is split.
+    common = save_table(common_features(rows, min_pages, min_importance), "common_features")
+    return (rows.join(common, "host", "left")
             .select("page_id", "url", "html", "common")
             .mapInArrow(of_batches, f"page_id {kind}, url string, text string"))
 
