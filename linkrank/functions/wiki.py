@@ -129,11 +129,6 @@ def has_text_tag(xml: Column) -> Column:
     return F.instr(xml, TEXT_OPEN) > 0
 
 
-def has_special_name(name: Column) -> Column:
-    """True when a title or target holds ``:``, ``#`` or ``/``."""
-    return name.rlike("[:#/]")
-
-
 def utc_timestamp(value: Column) -> Column:
     """A stored wall-clock time (UTC, with or without time zone) as a ``TIMESTAMP``.
 

@@ -16,15 +16,18 @@ aggregate per map task.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from linkrank.sources.staging import save_bucketed
+from linkrank.operators.components import component_stars
+from linkrank.sources.staging import drop_saved, save_bucketed
 
-MAX_ROUNDS = 500
+# Rounds after which a numeric loop is given up with an error.
+MAX_ROUNDS = 2000
 
 
 def partitions_of(df: DataFrame) -> int:
@@ -36,21 +39,25 @@ def save_state(state: DataFrame, name: str = "state") -> DataFrame:
     return save_bucketed(state, "title", partitions_of(state), name)
 
 
-def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame],
-                 max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, int]:
+def not_converged(rounds: int) -> RuntimeError:
+    return RuntimeError(f"no convergence within {rounds} rounds")
+
+
+def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
     """Apply ``step`` until no row changes; return the state and the rounds run.
 
     ``step(state)`` returns the next state with an extra boolean column
     ``_changed`` marking the rows that changed in that round.
     """
     current = save_state(state)
-    for k in range(1, max_rounds + 1):
+    for k in itertools.count(1):
         observed = Observation(f"changed_{k}")
         nxt = step(current).observe(observed, F.sum(F.col("_changed").cast("long")).alias("c"))
-        current = save_state(nxt.drop("_changed"))
-        if not observed.get["c"]:
+        before, current = current, save_state(nxt.drop("_changed"))
+        changed = observed.get["c"]
+        drop_saved(before)
+        if not changed:
             return current, k
-    return current, max_rounds
 
 
 def until_converged(state: DataFrame, step: Callable[[DataFrame], DataFrame], value_cols: list[str],
@@ -92,7 +99,7 @@ def until_converged(state: DataFrame, step: Callable[[DataFrame], DataFrame], va
             remaining = math.log(tolerance / change) / math.log(rate)
             chunk = int(max(2, min(16, remaining // 2)))
         last_change = change
-    return current, k
+    raise not_converged(max_rounds)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -109,21 +116,12 @@ def stored_by_title(df: DataFrame, name: str) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``title, component``: smallest title of each weakly connected component.
 
-    Minimum-label propagation: each round a node takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
+    The rounds grow with the logarithm of the longest path (see
+    ``linkrank.operators.components``).
     """
-    nbrs = stored_by_title(both_ways(edges), "neighbours")
-    start = nodes.select("title", F.col("title").alias("label")).distinct()
-
-    def step(labels: DataFrame) -> DataFrame:
-        offers = (nbrs.join(labels.select(F.col("title").alias("nbr"), F.col("label").alias("offer")), "nbr")
-                  .groupBy("title").agg(F.min("offer").alias("best")))
-        return (labels.join(offers, "title", "left")
-                .select("title", F.least("label", F.coalesce("best", "label")).alias("label"),
-                        (F.coalesce(F.col("best") < F.col("label"), F.lit(False))).alias("_changed")))
-
-    labels, _ = until_stable(start, step)
-    return labels.select("title", F.col("label").alias("component"))
+    stars = component_stars(edges)
+    return (nodes.select("title").distinct().join(stars, F.col("title") == F.col("node"), "left")
+            .select("title", F.coalesce("component", "title").alias("component")))
 
 
 def bfs_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -247,6 +245,8 @@ def hits(edges: DataFrame, tolerance: float = 1e-12) -> DataFrame:
         hub = stored_by_title(moved.drop("_d"), "hub")
         if observed.get["l1"] < tolerance:
             break
+    else:
+        raise not_converged(MAX_ROUNDS)
     auth = unit(authority(hub), "authority")
     return hub.join(auth, "title").select("title", "hub", "authority")
 

@@ -117,7 +117,8 @@ def rank_update(vertices: DataFrame, incoming: DataFrame, n: int,
     """
     received = incoming.select(F.col("title").alias("dst"), "total")
     joined = vertices.join(received, vertices["title"] == received["dst"], "left")
-    rank = F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0)) + F.lit((1.0 - damping) / n)
+    floor = (1.0 - damping) / n if n else 0.0      # without pages there is no vertex either
+    rank = F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0)) + F.lit(floor)
     return joined.select(vertices["title"], rank.alias("rank"))
 
 
@@ -216,8 +217,9 @@ def iterate_until_converged(graph: RankGraph, ranks: DataFrame, step, tolerance:
     falls geometrically, so after two chunks the observed rate predicts how
     many steps remain; each chunk covers half of that, and chunks near the
     end are two steps long, so the reported step count is at most one past
-    the first step whose change is below ``tolerance``.  Returns the last
-    vector and the number of steps taken.
+    the first step whose change is below ``tolerance``.  Should a longer chunk
+    end below it, the chunk is repeated from its start with half its length.
+    Returns the last vector and the number of steps taken.
     """
     current = save_ranks(ranks, graph.partitions)
     k, chunk, last_change = 0, 2, None
@@ -229,9 +231,14 @@ def iterate_until_converged(graph: RankGraph, ranks: DataFrame, step, tolerance:
         observed = Observation(f"change_{k + size}")
         changed = rank_change(step(before), before).observe(
             observed, F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1"))
-        current = save_ranks(changed.select("title", "rank"), graph.partitions)
-        k += size
+        after = save_ranks(changed.select("title", "rank"), graph.partitions)
         change = observed.get["l1"]
+        if change < tolerance and size > 2:
+            # Some step inside the chunk may have been the last: go back and look closer.
+            chunk, last_change = size // 2, None
+            continue
+        current = after
+        k += size
         if change < tolerance:
             return current, k
         chunk = 2

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.graph import LinkGraph, build_link_graph
 from linkrank.operators import rank as rk
-from linkrank.sources.tables import read_table, spread
+from linkrank.sources.tables import read_table
 
 
 def records_of(spark: SparkSession, root: str, columns: tuple[str, ...] = ("rec_id", "xml")) -> DataFrame:
     """The ``wiki_records`` table of ``root``, pruned to ``columns``."""
-    return spread(read_table(spark, root, "wiki_records").select(*columns))
+    return read_table(spark, root, "wiki_records").select(*columns)
 
 
 def graph_of(spark: SparkSession, root: str) -> LinkGraph:
@@ -19,11 +19,6 @@ def graph_of(spark: SparkSession, root: str) -> LinkGraph:
     return build_link_graph(records_of(spark, root))
 
 
-def ranked_graph_of(spark: SparkSession, root: str) -> rk.RankGraph:
-    """The graph of ``root``'s records laid out for iteration."""
-    return rk.prepare(graph_of(spark, root))
-
-
-def spread_table(spark: SparkSession, root: str, name: str, columns: tuple[str, ...]) -> DataFrame:
-    """Table ``name`` of ``root`` pruned to ``columns``, spread over the cores if needed."""
-    return spread(read_table(spark, root, name).select(*columns))
+def table_columns(spark: SparkSession, root: str, name: str, columns: tuple[str, ...]) -> DataFrame:
+    """Table ``name`` of ``root`` pruned to ``columns``."""
+    return read_table(spark, root, name).select(*columns)

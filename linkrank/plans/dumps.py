@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.wiki import rank_wiki
 from linkrank.sources.dumps import records_with_ids, scan_tagged_records
-from linkrank.sources.tables import spread
 
 
 def rank_dump_files(spark: SparkSession, input_path: str, output_root: str) -> DataFrame:
     """Rank the pages of the dump files at ``input_path``; return both reports."""
-    records = spread(records_with_ids(scan_tagged_records(spark, input_path)))
+    records = records_with_ids(scan_tagged_records(spark, input_path))
     return rank_wiki(records, output_root)
 
 

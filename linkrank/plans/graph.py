@@ -203,7 +203,7 @@ def adjacency_output(spark: SparkSession, root: str) -> DataFrame:
     graph = graph_of(spark, root)
     path = f"{scratch_path(spark, 'export')}/outlinks"
     results.write_adjacency(gr.adjacency_list(graph.edges, graph.dangling), path)
-    return spark.read.schema("line string").text(path).withColumnRenamed("value", "line")
+    return results.read_lines(spark, path)
 
 
 def page_count_output(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +211,7 @@ def page_count_output(spark: SparkSession, root: str) -> DataFrame:
     n = rec.page_count(records_of(spark, root)).first()["n"]
     path = f"{scratch_path(spark, 'export')}/n"
     results.write_page_count(spark, n, path)
-    return spark.read.schema("line string").text(path).withColumnRenamed("value", "line")
+    return results.read_lines(spark, path)
 
 
 def ranking_output(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import rank as rk
-from linkrank.plans.common import spread_table
+from linkrank.plans.common import table_columns
 from linkrank.plans.edge_lists import line_problems
 from linkrank.session import scratch_path
+from linkrank.operators.positions import with_positions
 from linkrank.sources import rank_state as rs
 from linkrank.sources import results
 from linkrank.sources.edge_list import single_page_count
@@ -25,7 +26,7 @@ RESUME_AFTER = 3
 
 def parsed_state_lines(spark: SparkSession, root: str) -> DataFrame:
     """``line_id, line, good, title, rank, n, outlinks, divisor`` for every row."""
-    return rs.parse_state_lines(spread_table(spark, root, "rank_state_lines", ("line_id", "line")))
+    return rs.parse_state_lines(table_columns(spark, root, "rank_state_lines", ("line_id", "line")))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def state_graph(states: DataFrame, partitions: int) -> tuple[rk.RankGraph, DataF
                            partitions, "state")
     n = single_page_count(static)
     vertices = static.select("title", "divisor")
-    links = save_bucketed(static.select(F.col("title").alias("src"), F.explode("outlinks").alias("dst"),
+    links = save_bucketed(static.select(F.col("title").alias("src"), F.explode(F.array_distinct("outlinks")).alias("dst"),
                                         "divisor"), "src", partitions, "links")
     ranks = rk.save_ranks(states.select("title", "rank"), partitions)
     return rk.RankGraph(links=links, vertices=vertices, n=n, partitions=partitions), ranks, static
@@ -108,7 +109,9 @@ def rank_report_from_state(spark: SparkSession, root: str) -> DataFrame:
     """Pages of the saved state ranked above ``5/N``, best first, as one ordered file."""
     states = load_rank_state(spark, root)
     above = states.where(F.col("rank") > F.lit(rk.THRESHOLD_FACTOR) / F.col("n"))
-    report = save_table(rk.sort_ranks(above.select("title", "rank")), "report")
+    # Saved ranks are exact, so only equal values tie.
+    best_first = [F.col("rank").desc(), F.col("title")]
+    report = save_table(with_positions(above.select("title", "rank"), best_first), "report")
     results.write_ranking(report, f"{scratch_path(spark, 'report')}/iter{RESUME_AFTER}")
     return report.select(F.col("position").cast("int").alias("position"), "title", "rank")
 

@@ -9,14 +9,13 @@ value above 0 (so a trailing CR makes a line damaged).  Other lines are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.wiki import NO_OUTLINK_FLAG
 from linkrank.sources import results
 
 TAB = "\t"
-LINE_SCHEMA = "line string"
 
 
 def edge_list_lines(edges: DataFrame, dangling: DataFrame, n: int) -> DataFrame:
@@ -36,7 +35,7 @@ def write_edge_list(edges: DataFrame, dangling: DataFrame, n: int, path: str) ->
 
 def read_edge_list_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read edge-list text with an explicit one-column schema: ``line``."""
-    return spark.read.schema(LINE_SCHEMA).text(path).withColumnRenamed("value", "line")
+    return results.read_lines(spark, path)
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
@@ -45,17 +44,16 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     ``dst`` is null for a flag line; ``src, dst, n`` are null on damaged
     lines.
     """
-    fields = F.split(F.col("line"), TAB, -1)
-    count_ok = F.size(fields) == 3
-    src, dst, n_text = fields[0], fields[1], fields[2]
-    good = (F.col("line").isNotNull() & count_ok & (src != "") & (dst != "")
-            & n_text.rlike(r"^[0-9]+\z"))
-    n = F.when(good, n_text.try_cast("bigint"))
-    good = good & n.isNotNull() & (n > 0)
-    return (lines.withColumn("good", F.coalesce(good, F.lit(False)))
-            .withColumn("src", F.when(F.col("good"), src))
-            .withColumn("dst", F.when(F.col("good") & (dst != NO_OUTLINK_FLAG), dst))
-            .withColumn("n", F.when(F.col("good"), n)))
+    def typed(fields: Column) -> Column:
+        src, dst, n_text = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
+        n = F.when(n_text.rlike(r"^[0-9]+\z"), n_text.try_cast("bigint"))
+        good = F.coalesce((F.size(fields) == 3) & (src != "") & (dst != "") & (n > 0), F.lit(False))
+        return F.struct(good.alias("good"), F.when(good, src).alias("src"),
+                        F.when(good & (dst != NO_OUTLINK_FLAG), dst).alias("dst"), F.when(good, n).alias("n"))
+
+    # The lambda binds the fields, so a line is split once however often they are used.
+    parsed = F.transform(F.array(F.split("line", TAB, -1)), typed)[0]
+    return lines.withColumn("_parsed", parsed).select("*", "_parsed.*").drop("_parsed")
 
 
 def good_edge_rows(parsed: DataFrame) -> DataFrame:

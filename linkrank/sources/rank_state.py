@@ -24,7 +24,7 @@ def state_lines(state: DataFrame) -> DataFrame:
     """``line`` per row of a state frame ``title, rank, n, outlinks, divisor``."""
     pad = F.array_repeat(F.lit(DANGLING_PLACEHOLDER),
                          (F.col("divisor") - F.size("outlinks")).cast("int"))
-    links = F.concat(F.col("outlinks"), pad)
+    links = F.concat(F.transform("outlinks", results.checked_title), pad)
     line = F.concat_ws(TAB, results.checked_title(F.col("title")), F.col("rank").cast("string"),
                        F.col("n").cast("string"), F.array_join(links, TAB))
     return state.select(line.alias("line"))
@@ -37,7 +37,7 @@ def write_state(state: DataFrame, path: str) -> None:
 
 def read_state_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read rank-state text with an explicit one-column schema: ``line``."""
-    return spark.read.schema("line string").text(path).withColumnRenamed("value", "line")
+    return results.read_lines(spark, path)
 
 
 def parse_state_lines(lines: DataFrame) -> DataFrame:

@@ -30,6 +30,12 @@ def checked_title(title: Column) -> Column:
                   ).otherwise(title)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines as ``line``.  Only a newline ends a line: a title may hold a CR."""
+    return (spark.read.schema("line string").option("lineSep", "\n").text(path)
+            .withColumnRenamed("value", "line"))
+
+
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the one string column of ``lines`` as text lines to ``path``."""
     out = lines.coalesce(1) if single_file else lines
@@ -39,7 +45,7 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
 def adjacency_lines(adjacency: DataFrame) -> DataFrame:
     """``line`` per page of an adjacency frame (``title, outlinks``)."""
     links = F.when(F.size("outlinks") == 0, F.array(F.lit(DANGLING_PLACEHOLDER))).otherwise(
-        F.col("outlinks"))
+        F.transform("outlinks", checked_title))
     line = F.concat(checked_title(F.col("title")), F.lit(TAB), F.array_join(links, TAB), F.lit(TAB))
     return adjacency.select(line.alias("line"))
 
@@ -100,7 +106,7 @@ def number_lines(lines: DataFrame, name: str = "line_no") -> DataFrame:
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, title, rank`` from a ranking folder written by ``write_ranking``."""
-    lines = number_lines(spark.read.text(path))
+    lines = number_lines(spark.read.option("lineSep", "\n").text(path))
     parts = F.split(F.col("value"), TAB, 2)
     return lines.select("line_no", parts[0].alias("title"), parts[1].cast("double").alias("rank"))
 

@@ -18,23 +18,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the table folder ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def wiki_records(spark: SparkSession, root: str) -> DataFrame:
-    """Raw page records: ``rec_id, source_file, fetched_at, xml``."""
-    return read_table(spark, root, "wiki_records")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task.  When that
-    happens the rows are dealt round-robin to the default parallelism before
-    the per-row parsing, which is the expensive part.  A scan that already
-    has enough partitions is returned unchanged, so large inputs are never
-    reshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
