@@ -5,10 +5,13 @@ ends.  Boundaries so depend on the lines alone, not on their place, and a
 passage is cut the same way wherever it stands.  A line of ``min_words`` words
 or more would fill several lines if wrapped, so it is a chunk of its own.
 
-Chunks of at least ``min_words`` words that occur more than once are removed
-everywhere but at their first place, in order of ``doc_id``.  They are grouped
-by hash, and removed only if the smallest and the largest text of a group are
-the same bytes.  Shorter chunks, such as common single lines, stay.
+A passage is a run of chunks with at least ``min_words`` words: such a chunk
+alone, or a shorter one with as many neighbours after or before it as it takes.
+So a repeat made of many short lines is found whole once it has twice
+``min_words``, while a common single line stays.  Passages that occur more than
+once are removed everywhere but at their first place, in order of ``doc_id``.
+They are grouped by hash, and removed only if the smallest and the largest text
+of a group are the same bytes.
 
 Defined cases: a null text stays null; a text of which everything occurred
 before becomes empty, and its row stays; fully equal rows count as one place;
@@ -53,34 +56,60 @@ def chunks(text: str, min_words: int = MIN_WORDS, lines_per_chunk: int = LINES_P
         yield "".join(part), words
 
 
+def passages(parts: list[tuple[str, int]], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """First chunk and end of each run of ``parts`` that can be removed; none goes across a long line."""
+    wall = [words >= min_words and "\n" not in part.rstrip() for part, words in parts]
+    runs = set()
+    for i, (_, own) in enumerate(parts):
+        if own >= min_words:
+            runs.add((i, i + 1))
+            continue
+        if not own:
+            continue
+        stop, words = i + 1, own
+        while words < min_words and stop < len(parts) and not wall[stop]:
+            words += parts[stop][1]
+            stop += 1
+        if words >= min_words:
+            runs.add((i, stop))
+        start, words = i, own
+        while words < min_words and start > 0 and not wall[start - 1]:
+            start -= 1
+            words += parts[start][1]
+        if words >= min_words:
+            runs.add((start, i + 1))
+    return sorted(runs)
+
+
 def _lines(text: str) -> list[str]:
     lines = text.split("\n")
     return [f"{line}\n" for line in lines[:-1]] + lines[-1:]
 
 
 def _places(docs: DataFrame, min_words: int, lines_per_chunk: int, with_text: bool) -> DataFrame:
-    """``hash, place, chunk``: every chunk of at least ``min_words`` words and where it stands."""
+    """``hash, place, passage``: every passage and where it stands."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes, numbers, texts = [], [], [], []
+            rows, hashes, starts, stops, texts = [], [], [], [], []
             for i, text in enumerate(batch["text"]):
-                for n, (chunk, words) in enumerate(chunks(text.as_py() or "", min_words, lines_per_chunk)):
-                    if words >= min_words:
-                        chunk = chunk.strip()
-                        rows.append(i)
-                        numbers.append(n)
-                        hashes.append(xxhash.xxh64_intdigest(chunk.encode("utf-8", "surrogatepass")) - 2**63)
-                        texts.append(chunk if with_text else None)
+                parts = list(chunks(text.as_py() or "", min_words, lines_per_chunk))
+                for start, stop in passages(parts, min_words):
+                    passage = "".join(part for part, _ in parts[start:stop]).strip()
+                    rows.append(i)
+                    starts.append(start)
+                    stops.append(stop)
+                    hashes.append(xxhash.xxh64_intdigest(passage.encode("utf-8", "surrogatepass")) - 2**63)
+                    texts.append(passage if with_text else None)
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes, pa.int64()), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(numbers, pa.int32()),
-                 pa.array(texts, pa.string())], ["hash", "doc_id", "row_key", "number", "chunk"])
+                [pa.array(hashes, pa.int64()), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(starts, pa.int32()),
+                 pa.array(stops, pa.int32()), pa.array(texts, pa.string())], ["hash", "doc_id", "row_key", "start", "stop", "passage"])
 
     return (docs.select("doc_id", "text", "row_key")
-            .mapInArrow(of_batches, f"hash long, doc_id {kind}, row_key long, number int, chunk string")
-            .select("hash", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "number").alias("place"), "chunk"))
+            .mapInArrow(of_batches, f"hash long, doc_id {kind}, row_key long, start int, stop int, passage string")
+            .select("hash", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "start", "stop").alias("place"), "passage"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -91,10 +120,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_
     docs = docs.drop("removed_chunks")
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     repeated = (_places(keyed, min_words, lines_per_chunk, True).groupBy("hash")
-                .agg(F.min("place").alias("first"), F.max("place").alias("final"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+                .agg(F.min("place").alias("first"), F.max("place").alias("final"), F.min("passage").alias("low"), F.max("passage").alias("high"))
                 .where("first != final and low = high").select("hash", "first"))
-    cuts = (_places(keyed, min_words, lines_per_chunk, False).join(repeated, "hash").where("place != first")
-            .groupBy(F.col("place.row_key").alias("_row_key")).agg(F.collect_set("place.number").alias("_cuts")))
+    # A passage that repeats itself, line by line, also keeps its first place whole.
+    within_first = (F.col("place.row_key") == F.col("first.row_key")) & (F.col("place.start") < F.col("first.stop"))
+    cuts = (_places(keyed, min_words, lines_per_chunk, False).join(repeated, "hash").where(~within_first)
+            .groupBy(F.col("place.row_key").alias("_row_key")).agg(F.collect_set(F.struct("place.start", "place.stop")).alias("_cuts")))
     names = docs.columns
     joined = (docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(cuts, "_row_key", "left")
               .select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(names)], "_cuts"))
@@ -103,15 +134,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch[f"c{text_at}"].to_pylist()
-            cuts = batch["_cuts"].to_pylist()
-            for i, gone in enumerate(cuts):
+            removed = []
+            for i, runs in enumerate(batch["_cuts"].to_pylist()):
+                gone = {n for run in runs or () for n in range(run["start"], run["stop"])}
+                removed.append(len(gone))
                 if gone:
-                    gone = set(gone)
                     kept = "".join(c for n, (c, _) in enumerate(chunks(texts[i], min_words, lines_per_chunk)) if n not in gone)
                     texts[i] = kept if kept.strip() else ""
             columns = [batch[f"c{i}"] for i in range(len(names))]
             columns[text_at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([len(c or ()) for c in cuts], pa.int32())], [*names, "removed_chunks"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], [*names, "removed_chunks"])
 
     schema = docs.schema
     return joined.mapInArrow(of_batches, type(schema)(list(schema)).add("removed_chunks", "integer"))

@@ -28,3 +28,20 @@ def test_repeats_leave_all_but_the_first_place(documents):
     assert found == sorted([(4, "Own four\ntail", 1), (2, rows[1][1], 0), (7, "", 1), (9, None, 0), (1, "Common line", 0),
                             (3, "Common line", 0), (99, "", 1), (8, f"x\n{line}\n", 1), (8, f"x\n{line}\n", 1)], key=str)
     assert ld.remove_repeated_passages(documents([])).count() == 0
+
+
+def test_repeats_of_short_lines_go_whole(documents):
+    rng = random.Random(4)
+    line = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randint(4, 12)))
+    passage = [line() for _ in range(9)]
+    common = "Share this page with friends"
+    rows = [(i, "\n".join([*(line() for _ in range(i)), common, *passage, *(line() for _ in range(5))])) for i in range(1, 30)]
+    verse = "\n".join(["la la la la la la la la"] * 3)
+    found = {r.doc_id: r.text for r in ld.remove_repeated_passages(documents([*rows, (50, verse)])).collect()}
+    assert found[1] == rows[0][1] and found[50] == verse
+    for i, text in rows[1:]:
+        own = [x for x in text.split("\n") if x not in passage and x != common]
+        left = found[i].split("\n")
+        assert [x for x in left if x in own] == own
+        # At most the line that shares a chunk with the text before or after it.
+        assert sum(x in passage for x in left) <= 4
