@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import wiki
+from linkrank.functions.order import rank_key
+from linkrank.sources.staging import drop_saved, save_table
 
 
 def pair_counts(occurrences: DataFrame) -> DataFrame:
@@ -52,14 +54,16 @@ def page_link_stats(occurrences: DataFrame, titles: DataFrame) -> DataFrame:
 def near_miss_target(target):
     """The target cut before ``#``, ``_`` trimmed at both ends, first letter upper-cased.
 
-    The first character is upper-cased only when its upper case is a single
-    character (the simple case mapping); otherwise it is left alone.
+    The first character gets its simple upper case: a single character, or the
+    character itself if it has none.  Where ``upper`` gives several, as for
+    letters with a Greek iota below, the title case may still be a single one.
     """
     cut = F.substring_index(target, "#", 1)
     trimmed = F.regexp_replace(cut, "^_+|_+$", "")
     first = F.substring(trimmed, 1, 1)
     upper = F.upper(first)
-    head = F.when(F.length(upper) == 1, upper).otherwise(first)
+    titled = F.initcap(first)
+    head = F.when(F.length(upper) == 1, upper).when(F.length(titled) == 1, titled).otherwise(first)
     return F.concat(head, F.substring(trimmed, 2, 1 << 30))
 
 
@@ -146,15 +150,16 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     has at most about ``sqrt(2E)`` out-neighbours of larger or equal degree,
     so the wedges it emits stay bounded however skewed the graph is.
     """
-    pairs = undirected_simple(edges)
+    pairs = save_table(undirected_simple(edges), "pairs")
     ends = pairs.select(F.col("a").alias("v")).unionByName(pairs.select(F.col("b").alias("v")))
     degree = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
     da = degree.select(F.col("v").alias("a"), F.col("deg").alias("da"))
     db = degree.select(F.col("v").alias("b"), F.col("deg").alias("db"))
     rated = pairs.join(da, "a").join(db, "b")
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = rated.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("lo"),
-                            F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("hi"))
+    oriented = save_table(rated.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("lo"),
+                                       F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("hi")), "oriented_pairs")
+    drop_saved(pairs)
     o1 = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("y"))
     o2 = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("z"))
     wedges = o1.join(o2, "x").where(F.col("y") < F.col("z"))
@@ -231,9 +236,13 @@ def namespace_of_titles(ranks: DataFrame, namespaces: DataFrame) -> DataFrame:
 
 
 def namespace_rank_summary(ranks: DataFrame, namespaces: DataFrame) -> DataFrame:
-    """Per namespace: ranked pages, their rank sum and the best page."""
+    """Per namespace: ranked pages, their rank sum and the best page.
+
+    Ranks that agree to 12 digits are ties, which the smaller title wins.
+    """
+    exponent, mantissa = rank_key(F.col("rank"))
     tagged = namespace_of_titles(ranks, namespaces)
     return tagged.groupBy("ns_id", "prefix").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_sum"),
-        F.min_by("title", F.struct((-F.col("rank")).alias("r"), F.col("title").alias("t")))
+        F.min_by("title", F.struct((-exponent).alias("e"), (-mantissa).alias("m"), F.col("title").alias("t")))
         .alias("top_title"))

@@ -73,8 +73,8 @@ def link_occurrences(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
 
 
-def record_validation(records: DataFrame) -> DataFrame:
-    """``rec_id, problem`` for records the graph cannot fully use.
+def record_validation(records: DataFrame, *extra: str) -> DataFrame:
+    """``rec_id, problem`` and ``extra`` for records the graph cannot fully use.
 
     The first problem that applies is reported: ``no_title``,
     ``empty_title``, ``no_text`` (no ``<text`` tag) or ``unclosed_text`` (a
@@ -87,7 +87,7 @@ def record_validation(records: DataFrame) -> DataFrame:
                .when(title == "", "empty_title")
                .when(~wiki.has_text_tag(xml), "no_text")
                .when(wiki.body_of(xml).isNull(), "unclosed_text"))
-    return (records.select("rec_id", problem.alias("problem"))
+    return (records.select("rec_id", problem.alias("problem"), *extra)
             .where(F.col("problem").isNotNull()))
 
 

@@ -54,3 +54,23 @@ def compare_reports(dump_pages: DataFrame, before: datetime.datetime | None = No
 def rank_report_diff(spark: SparkSession, root: str) -> DataFrame:
     """Pages that enter or leave the report between the first and the last dump."""
     return compare_reports(table_columns(spark, root, "dump_pages", ("rec_id", "dump_date", "xml")))
+
+
+def link_changes(dump_pages: DataFrame, before: datetime.datetime | None = None,
+                 after: datetime.datetime | None = None) -> DataFrame:
+    """``src, dst, change``: live links that only one of two dumps has, ``added`` or ``removed``.
+
+    Dumps are chosen as in ``compare_reports``.  Each dump's links are resolved against its own pages.
+    """
+    dates = dump_pages.agg(F.min("dump_date").alias("first"), F.max("dump_date").alias("last")).first()
+    sides = []
+    for date, side in ((before or dates["first"], -1), (after or dates["last"], 1)):
+        graph = build_link_graph(dump_pages.where(F.col("dump_date") == F.lit(date)).select("rec_id", "xml"))
+        sides.append(graph.edges.select("src", "dst", F.lit(side).alias("side")))
+    return (sides[0].unionByName(sides[1]).groupBy("src", "dst").agg(F.sum("side").alias("side")).where("side != 0")
+            .select("src", "dst", F.when(F.col("side") > 0, "added").otherwise("removed").alias("change")))
+
+
+def link_changes_between_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """Links that bring the first dump's graph up to the last dump's."""
+    return link_changes(table_columns(spark, root, "dump_pages", ("rec_id", "dump_date", "xml")))

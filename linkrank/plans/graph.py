@@ -13,6 +13,7 @@ from linkrank.operators import analysis as an
 from linkrank.operators import graph as gr
 from linkrank.operators import rank as rk
 from linkrank.operators import records as rec
+from linkrank.operators import redirects as rd
 from linkrank.operators import revisions as rv
 from linkrank.plans.common import graph_of, records_of
 from linkrank.plans.wiki import GRAPH_RULE_SQL, pagerank_steps_sql
@@ -123,6 +124,15 @@ def pagerank_step(spark: SparkSession, root: str) -> DataFrame:
     return rk.pagerank_step(prepared, rk.init_ranks(prepared.vertices, prepared.n))
 
 
+def redirect_resolved_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks after iteration 8 when links to redirects count for the page behind them."""
+    graph = graph_of(spark, root)
+    chains = rd.follow_redirects(rd.latest_redirects(records_of(spark, root)))
+    pages = gr.LinkGraph(edges=rd.links_past_redirects(graph.edges, chains, graph.titles),
+                         dangling=graph.dangling.join(chains, "title", "left_anti"), n=graph.n)
+    return rk.pagerank(rk.prepare(pages), snapshots=(rk.ITERATIONS,))[rk.ITERATIONS].select("title", "rank")
+
+
 def pagerank_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Full rank vectors after iterations 1 and 8."""
     vectors = rk.pagerank(rk.prepare(graph_of(spark, root)), snapshots=(1, 8))

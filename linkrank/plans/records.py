@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import analysis as an
 from linkrank.operators import records as rec
+from linkrank.operators import redirects as rd
 from linkrank.operators import revisions as rv
 from linkrank.plans.common import records_of
 from linkrank.session import scratch_path
@@ -50,10 +51,7 @@ def record_validation(spark: SparkSession, root: str) -> DataFrame:
     The listed records, with their text, are written once to a quarantine
     folder; the result is read back from it.
     """
-    records = records_of(spark, root)
-    problems = rec.record_validation(records)
-    quarantined = records.join(problems, "rec_id").select("rec_id", "problem", "xml")
-    stored = save_table(quarantined, "quarantine_records")
+    stored = save_table(rec.record_validation(records_of(spark, root), "xml"), "quarantine_records")
     return stored.select("rec_id", "problem")
 
 
@@ -62,6 +60,13 @@ def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
     return rec.redirect_targets(records_of(spark, root))
 
 
+def redirect_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Redirects that lead to a page only over others, to no page, or in a circle."""
+    records = records_of(spark, root)
+    titles = rec.valid_records(records).select("title").distinct()
+    return rd.redirect_problems(rd.follow_redirects(rd.latest_redirects(records)), titles)
+
+
 def repeated_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles of several valid records, with distinct texts and source files."""
     records = records_of(spark, root, ("rec_id", "xml", "source_file"))
@@ -83,15 +88,11 @@ def namespace_page_counts(spark: SparkSession, root: str) -> DataFrame:
 def latest_page_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Current page table: each title's newest revision, upserted into a table.
 
-    The page table lives in a fresh folder under the checkpoint directory;
-    the merge is run twice to show that replaying the same input leaves it
-    unchanged, and the second version is returned.
+    The page table lives in a fresh folder under the checkpoint directory.
     """
     records = records_of(spark, root, ("rec_id", "xml", "source_file"))
     batch = rv.revision_rows(records)
-    table = scratch_path(spark, "pages")
-    first = rv.upsert_latest(spark, table, batch, version=1)
-    return rv.upsert_latest(spark, table, batch, version=2, current=first).select(*rv.PAGE_COLUMNS)
+    return rv.upsert_latest(spark, scratch_path(spark, "pages"), batch, version=1).select(*rv.PAGE_COLUMNS)
 
 
 def page_link_stats(spark: SparkSession, root: str) -> DataFrame:

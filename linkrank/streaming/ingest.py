@@ -79,8 +79,7 @@ def ingest_records(stream: DataFrame, table: str, quarantine: str, checkpoint: s
             F.coalesce(F.size(wiki.raw_links(body)), F.lit(0)).cast("int").alias("links"))
         good = parsed.where(wiki.is_valid_title(F.col("title")))
         write_batch(good.select("rec_id", "title", "has_text", "links", "fetched_at"), table, batch_id)
-        write_batch(rec.record_validation(batch).where(F.col("problem").isin("no_title", "empty_title"))
-                    .join(batch.select("rec_id", "xml"), "rec_id"), quarantine, batch_id)
+        write_batch(rec.record_validation(batch, "xml").where(F.col("problem").isin("no_title", "empty_title")), quarantine, batch_id)
 
     run_batches(stream, handle, checkpoint)
 

@@ -28,3 +28,13 @@ def test_pages_that_enter_and_leave_a_report(spark):
     assert {t: r.change for t, r in found.items()} == {"Old": "left", "New": "entered"}
     assert found["New"].rank_before is None and found["Old"].rank_after > 0
     assert comparisons.compare_reports(table, last, last).count() == 0
+
+
+def test_links_added_and_removed(spark):
+    first, last = datetime.datetime(2026, 2, 1), datetime.datetime(2026, 3, 1)
+    rows = [(1, first, page("A", "B", "C", "B")), (2, first, page("B", "A")), (3, first, page("B", "A")),
+            (4, last, page("A", "B", "C")), (5, last, page("B", "B")), (6, last, page("C"))]
+    table = spark.createDataFrame(rows, "rec_id long, dump_date timestamp, xml string")
+    found = {tuple(r) for r in comparisons.link_changes(table).collect()}
+    assert found == {("A", "C", "added"), ("B", "B", "added"), ("B", "A", "removed")}
+    assert comparisons.link_changes(table, last, last).count() == 0

@@ -6,8 +6,11 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from linkrank.operators import analysis, revisions
 from linkrank.plans import algorithms, graph, records
+from linkrank.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +80,17 @@ def test_per_seed_top_pages_shape(spark, root):
         assert len(top) <= 20
         assert all(a.rank >= b.rank for a, b in zip(top, top[1:]))
         assert top[0].title == seed
+
+
+def test_first_letters_get_their_simple_upper_case(spark):
+    letters = {"a": "A", "é": "É", "ß": "ß", "\u1fb3": "\u1fbc", "\u1f80": "\u1f88", "\u01c6": "\u01c4", "\ufb01": "\ufb01", "1": "1", "\u0149": "\u0149"}
+    rows = spark.createDataFrame([(k + "x",) for k in letters], "t string")
+    found = [r[0] for r in rows.select(analysis.near_miss_target(F.col("t"))).collect()]
+    assert found == [v + "x" for v in letters.values()]
+
+
+def test_merging_the_same_revisions_again_changes_nothing(spark, root, tmp_path):
+    rows = revisions.revision_rows(read_table(spark, root, "wiki_records"))
+    first = revisions.upsert_latest(spark, str(tmp_path), rows, version=1)
+    again = revisions.upsert_latest(spark, str(tmp_path), rows, version=2, current=first)
+    assert first.count() > 0 and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
