@@ -1,17 +1,20 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
+"""Removal of passages that repeat across documents, by chunks and runs of lines.
 
 A rolling hash over the hashes of the last two lines decides where a chunk
 ends.  Boundaries so depend on the lines alone, not on their place, and a
 passage is cut the same way wherever it stands.  A line of ``min_words`` words
 or more would fill several lines if wrapped, so it is a chunk of its own.
 
-A passage is a run of chunks with at least ``min_words`` words: such a chunk
-alone, or a shorter one with as many neighbours after or before it as it takes.
-So a repeat made of many short lines is found whole once it has twice
-``min_words``, while a common single line stays.  Passages that occur more than
-once are removed everywhere but at their first place, in order of ``doc_id``.
-They are grouped by hash, and removed only if the smallest and the largest text
-of a group are the same bytes.
+The first and last chunk of a repeat also hold lines around it.  So besides
+chunks of ``min_words`` words or more, the shortest run of lines with that many
+words is looked up from every line on, and up to every line.  Every repeated run
+of whole lines with ``min_words`` words or more is so found from its first line to
+its last, while a common single line stays.  Passages that occur more than once
+are removed everywhere but at their first place, in order of ``doc_id``.  They
+are the same if their 128-bit BLAKE2 digests are; no two different texts with
+equal digests are known.
+
+``removed_chunks`` counts the chunks that lost lines.
 
 Defined cases: a null text stays null; a text of which everything occurred
 before becomes empty, and its row stays; fully equal rows count as one place;
@@ -20,7 +23,9 @@ rows without id come after all others.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 import xxhash
@@ -34,82 +39,78 @@ MIN_WORDS = 24
 LINES_PER_CHUNK = 2
 
 
-def chunks(text: str, min_words: int = MIN_WORDS, lines_per_chunk: int = LINES_PER_CHUNK) -> Iterator[tuple[str, int]]:
-    """Consecutive parts of ``text`` and their numbers of words; together they are the text."""
-    part, words, last = [], 0, 0
-    for line in text.splitlines(keepends=True) if "\r" in text else _lines(text):
-        count = len(line.split())
-        own = xxhash.xxh64_intdigest(line.strip().encode("utf-8", "surrogatepass"))
-        if count >= min_words:
-            if part:
-                yield "".join(part), words
-            yield line, count
-            part, words, last = [], 0, 0
+def _lines(text: str) -> list[str]:
+    if "\r" in text:
+        return text.splitlines(keepends=True)
+    lines = text.split("\n")
+    return [f"{line}\n" for line in lines[:-1]] + lines[-1:]
+
+
+def _chunk_ends(lines: list[str], words: list[int], min_words: int, lines_per_chunk: int) -> list[int]:
+    """Numbers of the lines before which a chunk ends."""
+    ends, last = {len(lines)}, 0
+    for i, line in enumerate(lines):
+        if words[i] >= min_words:
+            ends.update((i, i + 1))
+            last = 0
             continue
-        part.append(line)
-        words += count
+        own = xxhash.xxh64_intdigest(line.strip().encode("utf-8", "surrogatepass"))
         if (last * 3 + own) % 0xFFFFFFFFFFFFFFC5 % lines_per_chunk == 0:
-            yield "".join(part), words
-            part, words = [], 0
+            ends.add(i + 1)
         last = own
-    if part:
-        yield "".join(part), words
+    return sorted(ends - {0})
 
 
-def passages(parts: list[tuple[str, int]], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """First chunk and end of each run of ``parts`` that can be removed; none goes across a long line."""
-    wall = [words >= min_words and "\n" not in part.rstrip() for part, words in parts]
-    runs = set()
-    for i, (_, own) in enumerate(parts):
-        if own >= min_words:
-            runs.add((i, i + 1))
-            continue
-        if not own:
-            continue
-        stop, words = i + 1, own
-        while words < min_words and stop < len(parts) and not wall[stop]:
-            words += parts[stop][1]
-            stop += 1
-        if words >= min_words:
-            runs.add((i, stop))
-        start, words = i, own
-        while words < min_words and start > 0 and not wall[start - 1]:
-            start -= 1
-            words += parts[start][1]
-        if words >= min_words:
-            runs.add((start, i + 1))
+def chunks(text: str, min_words: int = MIN_WORDS, lines_per_chunk: int = LINES_PER_CHUNK) -> Iterator[tuple[str, int]]:
+    """Consecutive parts of ``text`` and their numbers of words; together they are the text."""
+    lines = _lines(text)
+    words = [len(line.split()) for line in lines]
+    start = 0
+    for stop in _chunk_ends(lines, words, min_words, lines_per_chunk):
+        yield "".join(lines[start:stop]), sum(words[start:stop])
+        start = stop
+
+
+def passages(words: list[int], ends: list[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """First line and end of each run of lines that can be removed, from the lines' numbers of words and the ends of chunks."""
+    runs = {(start, stop) for start, stop in zip([0, *ends], ends) if sum(words[start:stop]) >= min_words}
+    filled = [i for i, n in enumerate(words) if n]
+    start = total = 0
+    for line in filled:
+        total += words[line]
+        while total >= min_words:
+            runs.add((filled[start], line + 1))
+            total -= words[filled[start]]
+            start += 1
+        if start:
+            runs.add((filled[start - 1], line + 1))
     return sorted(runs)
 
 
-def _lines(text: str) -> list[str]:
-    lines = text.split("\n")
-    return [f"{line}\n" for line in lines[:-1]] + lines[-1:]
-
-
-def _places(docs: DataFrame, min_words: int, lines_per_chunk: int, with_text: bool) -> DataFrame:
-    """``hash, place, passage``: every passage and where it stands."""
+def _places(docs: DataFrame, min_words: int, lines_per_chunk: int) -> DataFrame:
+    """``digest, place``: every passage and where it stands."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes, starts, stops, texts = [], [], [], [], []
+            rows, digests, starts, stops = [], [], [], []
             for i, text in enumerate(batch["text"]):
-                parts = list(chunks(text.as_py() or "", min_words, lines_per_chunk))
-                for start, stop in passages(parts, min_words):
-                    passage = "".join(part for part, _ in parts[start:stop]).strip()
+                lines = _lines(text.as_py() or "")
+                words = [len(line.split()) for line in lines]
+                for start, stop in passages(words, _chunk_ends(lines, words, min_words, lines_per_chunk), min_words):
+                    passage = "".join(lines[start:stop]).strip()
                     rows.append(i)
                     starts.append(start)
                     stops.append(stop)
-                    hashes.append(xxhash.xxh64_intdigest(passage.encode("utf-8", "surrogatepass")) - 2**63)
-                    texts.append(passage if with_text else None)
+                    digests.append(blake2b(passage.encode("utf-8", "surrogatepass"), digest_size=16).digest())
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes, pa.int64()), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(starts, pa.int32()),
-                 pa.array(stops, pa.int32()), pa.array(texts, pa.string())], ["hash", "doc_id", "row_key", "start", "stop", "passage"])
+                [pa.array(digests, pa.binary()), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(starts, pa.int32()),
+                 pa.array(stops, pa.int32())], ["digest", "doc_id", "row_key", "start", "stop"])
 
     return (docs.select("doc_id", "text", "row_key")
-            .mapInArrow(of_batches, f"hash long, doc_id {kind}, row_key long, start int, stop int, passage string")
-            .select("hash", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "start", "stop").alias("place"), "passage"))
+            .mapInArrow(of_batches, f"digest binary, doc_id {kind}, row_key long, start int, stop int")
+            .select("digest", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "start", "stop").alias("place")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -119,12 +120,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_
     """
     docs = docs.drop("removed_chunks")
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    repeated = (_places(keyed, min_words, lines_per_chunk, True).groupBy("hash")
-                .agg(F.min("place").alias("first"), F.max("place").alias("final"), F.min("passage").alias("low"), F.max("passage").alias("high"))
-                .where("first != final and low = high").select("hash", "first"))
+    places = _places(keyed, min_words, lines_per_chunk)
+    repeated = (places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("final"))
+                .where("first != final").select("digest", "first"))
     # A passage that repeats itself, line by line, also keeps its first place whole.
     within_first = (F.col("place.row_key") == F.col("first.row_key")) & (F.col("place.start") < F.col("first.stop"))
-    cuts = (_places(keyed, min_words, lines_per_chunk, False).join(repeated, "hash").where(~within_first)
+    cuts = (places.join(repeated, "digest").where(~within_first)
             .groupBy(F.col("place.row_key").alias("_row_key")).agg(F.collect_set(F.struct("place.start", "place.stop")).alias("_cuts")))
     names = docs.columns
     joined = (docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(cuts, "_row_key", "left")
@@ -137,9 +138,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_
             removed = []
             for i, runs in enumerate(batch["_cuts"].to_pylist()):
                 gone = {n for run in runs or () for n in range(run["start"], run["stop"])}
-                removed.append(len(gone))
+                removed.append(0)
                 if gone:
-                    kept = "".join(c for n, (c, _) in enumerate(chunks(texts[i], min_words, lines_per_chunk)) if n not in gone)
+                    lines = _lines(texts[i])
+                    ends = _chunk_ends(lines, [len(line.split()) for line in lines], min_words, lines_per_chunk)
+                    removed[-1] = len({bisect_right(ends, n) for n in gone})
+                    kept = "".join(line for n, line in enumerate(lines) if n not in gone)
                     texts[i] = kept if kept.strip() else ""
             columns = [batch[f"c{i}"] for i in range(len(names))]
             columns[text_at] = pa.array(texts, pa.string())

@@ -43,5 +43,23 @@ def test_repeats_of_short_lines_go_whole(documents):
         own = [x for x in text.split("\n") if x not in passage and x != common]
         left = found[i].split("\n")
         assert [x for x in left if x in own] == own
-        # At most the line that shares a chunk with the text before or after it.
-        assert sum(x in passage for x in left) <= 4
+        assert not any(x in passage for x in left)
+
+
+def test_repeats_just_long_enough_go_whole_between_foreign_lines(documents):
+    rng = random.Random(6)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows, own = [], {}
+    for i in range(0, 300, 2):
+        sizes = [rng.randint(1, 23) for _ in range(rng.randint(2, 6))]
+        sizes += [ld.MIN_WORDS] * (sum(sizes) < ld.MIN_WORDS)
+        passage = [line(n) for n in sizes]
+        for doc_id in (i, i + 1):
+            before, after = [line(rng.randint(1, 30)) for _ in range(3)], [line(rng.randint(1, 30)) for _ in range(3)]
+            rows.append((doc_id, "\n".join([*before, *passage, *after])))
+            own[doc_id] = rows[-1][1] if doc_id == i else "\n".join(before + after)
+    short = [line(11), line(12)]
+    for doc_id in (300, 301):
+        own[doc_id] = "\n".join([line(9), *short, line(9)])
+        rows.append((doc_id, own[doc_id]))
+    assert {r.doc_id: r.text for r in ld.remove_repeated_passages(documents(rows)).collect()} == own
