@@ -7,6 +7,7 @@ text).  A feature found once in each of k of the node's m pages has entropy
 log k / log m: near 0 for what is special to a page, near 1 for what the whole
 site repeats.  A branch is only as important as 1 minus the smaller entropy of
 its two features, and branches of low importance are removed from each page.
+Equal pages of a host count as one: copies of a page don't make its text common.
 
 Entropy alone can't tell an advert that changes on every page from an
 article.  So elements whose tag, role, class or id names them as menus,
@@ -183,23 +184,28 @@ class Page:
 
 def common_features(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """``host, common``: features whose importance on their host is under ``min_importance``."""
+    pages = pages.select("host", "html", F.xxhash64("html").alias("digest"))
+    # Stored, so that Spark knows its size and sends it to the pages if it is small.
+    copies = save_table(pages.groupBy("host", "digest").agg(F.count("*").alias("copies")).where("copies > 1"), "page_copies")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[str, int, int], int] = {}
-            for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            found: dict[tuple[str, int, int], float] = {}
+            for host, source, equal in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), batch["copies"].to_pylist()):
                 seen = set()
                 for node, style, content in Page(source).features():
                     seen.update(((host, node, node), (host, node, style), (host, node, content)))
                 for key in seen:
-                    found[key] = found.get(key, 0) + 1
+                    found[key] = found.get(key, 0) + 1 / equal
             hosts, nodes, features = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hosts, pa.string()), pa.array(nodes, pa.int64()), pa.array(features, pa.int64()),
-                 pa.array(found.values(), pa.int64())], ["host", "node", "feature", "pages"])
+                 pa.array(found.values(), pa.float64())], ["host", "node", "feature", "pages"])
 
-    counts = (pages.select("host", "html").mapInArrow(of_batches, "host string, node long, feature long, pages long")
-              .groupBy("host", "node", "feature").agg(F.sum("pages").alias("pages")))
+    # The shares of equal pages add up to one, so each sum is a whole number but for rounding.
+    counts = (pages.join(copies, ["host", "digest"], "left").select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies"))
+              .mapInArrow(of_batches, "host string, node long, feature long, pages double")
+              .groupBy("host", "node", "feature").agg(F.round(F.sum("pages")).cast("long").alias("pages")))
     # A feature on k of m pages has importance 1 - log k / log m, so only k > m ** (1 - min_importance) matter.
     often = save_table(counts.where(F.col("pages") > F.pow(F.lit(float(min_pages)), F.lit(1 - min_importance))), "site_features")
     nodes = often.where("feature = node").select("host", "node", F.col("pages").alias("all_pages"))

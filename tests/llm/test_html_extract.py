@@ -31,3 +31,12 @@ def test_branches_that_a_site_repeats_are_removed(spark):
     assert all(found[i] == f"Text {i} of its own" for i in range(20))
     assert found[90] == "All rights reserved\n\nText 0 of its own" and found[91] == found[92] == ""
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<html><body><article><p>The only article here</p></article></body></html>"
+    rows = [(i, f"https://a.example/{i}", page) for i in range(20)]
+    rows += [(100 + i, f"https://b.example/{i}", f"<body><div>Footer</div><p>Text {i // 3}</p></body>") for i in range(60)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == "The only article here" for i in range(20))
+    assert all(found[100 + i] == f"Text {i // 3}" for i in range(60))
