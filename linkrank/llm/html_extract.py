@@ -12,7 +12,9 @@ Equal pages of a host count as one: copies of a page don't make its text common.
 Entropy alone can't tell an advert that changes on every page from an
 article.  So elements whose tag, role, class or id names them as menus,
 adverts, notices, forms or comments are removed first, and if a page marks
-its article, only that is read.
+its article, only that is read.  A class or id does not remove an element that holds
+the page's main element or first article; comments and teasers can be marked
+as articles too, and don't count as the first.
 
 What remains is cut into blocks at block-level tags.  White space within a
 block becomes one space, and blocks are joined by an empty line.
@@ -55,6 +57,10 @@ AROUND_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "br
                 "comments", "consent", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav",
                 "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing",
                 "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+#: Those of them whose parts are often marked as articles of their own.
+OTHER_ARTICLES = {"comment", "comments", "disqus", "promo", "related", "sponsor", "sponsored"}
+#: What stands between the words of a class or id; "has-sidebar" and "no-ads" don't name the element itself.
+BETWEEN_NAMES = re.compile(r"(?:(?<![a-z0-9])(?:has|no|with|without)[-_][a-z0-9]+|[^a-z0-9])+")
 ARTICLE = {"article", "main"}
 #: An open element of these ends when another of the same set starts.
 SELF_ENDING = ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
@@ -72,10 +78,12 @@ def _digest(text: str) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "hidden", "article", "children", "first_block")
+    __slots__ = ("tag", "path", "hidden", "article", "children", "first_block", "named_at", "other")
 
-    def __init__(self, tag: str, path: str, hidden: bool, article: bool, first_block: int) -> None:
+    def __init__(self, tag: str, path: str, hidden: bool, article: bool, first_block: int, named_at: int = -1, other: bool = False) -> None:
         self.tag, self.path, self.hidden, self.article, self.first_block = tag, path, hidden, article, first_block
+        self.named_at = named_at    # where the element starts, if its class or id hides it
+        self.other = other          # whether articles in it are not the page's own
         self.children: list[str] = []
 
 
@@ -83,11 +91,19 @@ class Page:
     """Blocks of one page and the branches they lie in."""
 
     def __init__(self, source: str) -> None:
+        self._wrappers: set[int] = set()    # starts of elements that hold the main text, whatever their names
+        self._begin()
+        self._read(source)
+        if self._wrappers:
+            self._begin()
+            self._read(source)
+
+    def _begin(self) -> None:
         self.blocks: list[tuple[str, bool]] = []      # text, whether within a marked article
         self.branches: list[tuple[str, str, int, int]] = []    # path, child tags, first and last block
         self._words: list[str] = []
         self._open = [_Element("", "", False, False, 0)]
-        self._read(source)
+        self._has_article = False
 
     def _end_block(self) -> None:
         if self._words:
@@ -105,7 +121,7 @@ class Page:
             if not e.hidden and e.tag not in INLINE and len(self.blocks) > e.first_block:
                 self.branches.append((e.path, " ".join(e.children), e.first_block, len(self.blocks)))
 
-    def _start(self, tag: str, rest: str) -> None:
+    def _start(self, tag: str, rest: str, at: int) -> None:
         if tag in PARAGRAPH_ENDERS:
             self._close_last({"p"}, {"table", "button"})
         for group in SELF_ENDING[1:]:
@@ -124,12 +140,19 @@ class Page:
         if tag not in INLINE:
             self._end_block()
             parent.children.append(tag)
-        words = set(re.split(r"[^a-z0-9]+", f"{names.get('class', '')} {names.get('id', '')}")) if names else ()
-        hidden = (parent.hidden or tag in AROUND or names.get("role") in AROUND or (tag == "header" and not parent.article)
-                  or (tag not in ("body", "html", *ARTICLE) and not AROUND_NAMES.isdisjoint(words)))
+        words = set(BETWEEN_NAMES.split(f"{names.get('class', '')} {names.get('id', '')}")) if names else set()
+        around = tag in AROUND or names.get("role") in AROUND or (tag == "header" and not parent.article)
+        named = tag not in ("body", "html", *ARTICLE) and not AROUND_NAMES.isdisjoint(words) and at not in self._wrappers
+        hidden = parent.hidden or around or named
+        other = parent.other or around or (named and not OTHER_ARTICLES.isdisjoint(words))
+        main = tag == "main" or names.get("role") == "main"
+        if main or (tag == "article" and not self._has_article and not parent.other):
+            self._has_article = True
+            if parent.hidden:
+                self._wrappers.update(e.named_at for e in self._open if e.named_at >= 0)
         path = parent.path if tag in INLINE else f"{parent.path}/{tag}.{names.get('class', '')}"
-        article = parent.article or tag in ARTICLE or names.get("role") == "main"
-        self._open.append(_Element(tag, path, hidden, article, len(self.blocks)))
+        article = parent.article or tag in ARTICLE or main
+        self._open.append(_Element(tag, path, hidden, article, len(self.blocks), at if named else -1, other))
 
     def _close_last(self, tags: set[str], within: set[str]) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -160,7 +183,7 @@ class Page:
                 close = source.find(">", end.end()) if end else -1
                 at = close + 1 if close >= 0 else len(source)
             else:
-                self._start(tag, m[3])
+                self._start(tag, m[3], m.start())
         self._text(source[at:])
         self._close(1)
         self._end_block()

@@ -14,6 +14,16 @@ def test_article_without_its_surroundings():
     assert Page(page).main_text(set()) == "A & B\n\nOne two three\n\nFour five <i>\n\nx\n\ny"
 
 
+def test_wrappers_named_after_other_parts_keep_the_article():
+    article, comments = "<article><p>Text</p></article>", '<div id="comments"><article>First!</article></div>'
+    for name in ("content has-sidebar", "no-ads", "sidebar left", "nav-page", "has-comments"):
+        assert Page(f'<h1>Site</h1><div class="{name}"><div class="menu-open">{article}</div>{comments}</div>').main_text(set()) == "Text"
+    assert Page(f'<div class="comments-open"><main>Text{comments}</main></div>').main_text(set()) == "Text"
+    assert Page('<div class="no-ads"><p>Text</p><div class="ads">Buy</div></div>').main_text(set()) == "Text"
+    assert Page(f"<div>Text</div>{comments}").main_text(set()) == "Text"
+    assert Page(f"<aside>{article}</aside><p>Own").main_text(set()) == "Own"
+
+
 def test_odd_markup():
     assert Page("").main_text(set()) == ""
     assert Page("plain < text & more").main_text(set()) == "plain < text & more"
