@@ -16,9 +16,10 @@ Only the items are sent to the tasks, in blocks of about ``BLOCK_BYTES`` of
 text; the documents are read once per block and never shuffled.
 
 Words are lower-cased (A-Z) runs of ASCII letters, digits and all other
-characters, so case and punctuation don't hide a copy.  Defined cases: a text
-of fewer words than a shingle has one shingle, all of it; null and blank texts
-have none and match nothing; repeated rows give repeated matches.
+characters, so case and punctuation don't hide a copy.  Defined cases: an item
+of fewer words than a shingle is searched by shingles of its own length, so it
+matches wherever its words stand in a row; null and blank texts have no shingles
+and match nothing; repeated rows give repeated matches.
 """
 
 from __future__ import annotations
@@ -51,8 +52,12 @@ def minima(shingles: np.ndarray, starts: np.ndarray, which: int) -> np.ndarray:
         return np.minimum.reduceat((shingles ^ _SALTS[which, 0]) * _SALTS[which, 1], starts)
 
 
+def _words(text: str) -> list[bytes]:
+    return [w for w in SEPARATOR_RUN.split(text.encode().lower()) if w]
+
+
 def shingle_texts(text: str, size: int) -> set[bytes]:
-    words = [w for w in SEPARATOR_RUN.split(text.encode().lower()) if w]
+    words = _words(text)
     return {b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
@@ -141,15 +146,19 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHIN
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows], shingle_words))
-
-        def of_batches(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                matches = list(index.value.matches(batch["text"], min_containment))
+        by_size: dict[int, list] = {}
+        for r in rows:
+            by_size.setdefault(min(len(_words(r.text)) or shingle_words, shingle_words), []).append(r)
+        indexes = spark.sparkContext.broadcast(
+            [ItemIndex([r.item_id for r in some], [r.text for r in some], size) for size, some in by_size.items()])
+
+        def of_batches(batches: Iterator[pa.RecordBatch], indexes=indexes) -> Iterator[pa.RecordBatch]:
+            for batch, index in ((b, i) for b in batches for i in indexes.value):
+                matches = list(index.matches(batch["text"], min_containment))
                 if matches:
                     docs_at, items_at, shares = zip(*matches)
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(docs_at)), pa.array([index.value.ids[i] for i in items_at], item_type), pa.array(shares)],
+                        [batch["doc_id"].take(pa.array(docs_at)), pa.array([index.ids[i] for i in items_at], item_type), pa.array(shares)],
                         ["doc_id", "item_id", "containment"])
 
         part = docs.select("doc_id", "text").mapInArrow(
