@@ -28,8 +28,3 @@ def spark():
 def data_dir() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def records_frame(spark, blocks: list[str]):
-    """A ``rec_id, xml`` frame of the given page blocks."""
-    return spark.createDataFrame([(i + 1, b) for i, b in enumerate(blocks)], "rec_id long, xml string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import records_frame
+from page_records import records_frame
 from linkrank.operators import records as rec
 
 # Body text, made up for the test, and the link targets it must give, in

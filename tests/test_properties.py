@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import records_frame
+from page_records import records_frame
 from linkrank.operators import graph as gr
 from linkrank.operators import rank as rk
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import records_frame
+from page_records import records_frame
 from linkrank.operators import graph as gr
 from linkrank.operators import rank as rk
 from linkrank.plans.wiki import rank_wiki

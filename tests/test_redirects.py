@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import records_frame
+from page_records import records_frame
 
 from linkrank.operators import graph as gr
 from linkrank.operators import redirects as rd
