@@ -31,22 +31,35 @@ def byte_of_character() -> dict[str, int]:
 
 
 class Encoder:
-    """Ids of ordinary text; strings of special tokens are text like any other."""
+    """Ids of texts.
+
+    ``token_bytes`` holds the bytes of each token, empty for special tokens.
+    """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as source:
             spec = json.load(source)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         of = byte_of_character()
         ranks = {bytes(of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self._encode = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.token_bytes = [b""] * (1 + max([*ranks.values(), *special.values()]))
+        for token, i in ranks.items():
+            self.token_bytes[i] = token
+        self.ordinary = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._special = {content: np.array([i], "<u4").tobytes() for content, i in special.items()}
+        self._between = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})")
         self._cache: dict[str, bytes] = {}
 
     def _bytes(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        return np.array(self.ordinary(text), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
+        """The text's ids as little-endian unsigned 32-bit numbers; the string of a special token gives that token."""
+        if any(s in text for s in self._special):
+            return b"".join(self._special.get(part) or self._ordinary_ids(part) for part in self._between.split(text))
+        return self._ordinary_ids(text)
+
+    def _ordinary_ids(self, text: str) -> bytes:
         if TOUCHING_SPACES.search(text):
             return self._bytes(text)
         first, *words = text.split(" ")

@@ -17,7 +17,8 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
 
 def test_ids_match_tokenizers():
     plain, own, rng = Tokenizer.from_file(VOCABULARY), Encoder(VOCABULARY), random.Random(5)
-    texts = ["", " ", "  ", "a  b", "a   b", "a \n b", "x\n \ny", "don't  stop  now ", "Ñ 中文 12,5 \t", "end \n "]
+    texts = ["", " ", "  ", "a  b", "a   b", "a \n b", "x\n \ny", "don't  stop  now ", "Ñ 中文 12,5 \t", "end \n ",
+             "one<|endoftext|>two", "<|endoftext|>", "a  <|endoftext|> <|endoftext|><|endoftext|> b \n", "<|endoftext| >"]
     texts += ["".join(rng.choice(["ab", "C", " ", " ", "\n", "'s", "7", "é", "!", "　"]) for _ in range(40)) for _ in range(400)]
     for text in texts:
         assert np.frombuffer(own.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
