@@ -3,6 +3,9 @@
 Each stage reads what the one before it kept and returns documents in the
 same columns; the last returns the places of their tokens in sequences.
 Rows are told apart by id and text, so a repeated id doesn't lose a document.
+
+Defined cases: of fully equal rows one is packed; a null text counts as empty; an
+empty table gives no rows; the tables' other columns are kept up to packing.
 """
 
 from __future__ import annotations
@@ -10,16 +13,17 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import decontamination, line_dedup, packing, simhash_dedup, toxicity
+from linkrank.llm.row_keys import row_key
 from linkrank.sources.staging import save_table
 from linkrank.sources.tables import read_table
 
 
-def _row() -> Column:
-    return F.xxhash64("doc_id", "text")
+#: Benchmark items of fewer words are phrases that clean documents use too.
+LEAST_ITEM_WORDS = 8
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,17 +40,17 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    classes = simhash_dedup.near_duplicates(docs.select(_row().alias("doc_id"), "text"))
+    classes = simhash_dedup.near_duplicates(docs.select(row_key("doc_id", "text").alias("doc_id"), "text"))
     chosen = save_table(classes.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct(), "chosen")
-    return docs.withColumn("_row", _row()).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return docs.withColumn("_row", row_key("doc_id", "text")).join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item."""
-    items = read_table(spark, sf_dir, "benchmark")
-    found = decontamination.contained_items(docs.select(_row().alias("doc_id"), "text"), items)
+    """Leave out documents that hold a benchmark item of at least ``LEAST_ITEM_WORDS`` words."""
+    items = decontamination.items_of_words(read_table(spark, sf_dir, "benchmark"), LEAST_ITEM_WORDS)
+    found = decontamination.contained_items(docs.select(row_key("doc_id", "text").alias("doc_id"), "text"), items)
     held = save_table(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
-    return docs.withColumn("_row", _row()).join(held, "_row", "left_anti").select(docs.columns)
+    return docs.withColumn("_row", row_key("doc_id", "text")).join(held, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
