@@ -135,6 +135,12 @@ class ItemIndex:
                             yield words.docs.start + doc, i, share
 
 
+def items_of_words(items: DataFrame, least: int) -> DataFrame:
+    """Items whose text has at least ``least`` words."""
+    words = F.filter(F.split("text", SEPARATOR_RUN.pattern.decode("ascii")), lambda w: w != "")
+    return items.where(F.size(words) >= least)
+
+
 def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     min_containment: float = MIN_CONTAINMENT, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, item_id, containment`` of each item (``item_id, text``) found in a document (``doc_id, text``)."""

@@ -61,6 +61,9 @@ AROUND_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "br
 OTHER_ARTICLES = {"comment", "comments", "disqus", "promo", "related", "sponsor", "sponsored"}
 #: What stands between the words of a class or id; "has-sidebar" and "no-ads" don't name the element itself.
 BETWEEN_NAMES = re.compile(r"(?:(?<![a-z0-9])(?:has|no|with|without)[-_][a-z0-9]+|[^a-z0-9])+")
+#: In a marked article, names tell other parts only on these elements: its headings and paragraphs can have any name.
+CONTAINERS = {"div", "section", "ul", "ol", "table", "figure"}
+ADVERTS = {"ad", "ads", "advert", "advertisement", "adverts", "sponsored"}
 ARTICLE = {"article", "main"}
 #: An open element of these ends when another of the same set starts.
 SELF_ENDING = ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
@@ -140,7 +143,7 @@ class Page:
         if tag not in INLINE:
             self._end_block()
             parent.children.append(tag)
-        words = set(BETWEEN_NAMES.split(f"{names.get('class', '')} {names.get('id', '')}")) if names else set()
+        words = self._names(tag, names, parent.article) if names else set()
         around = tag in AROUND or names.get("role") in AROUND or (tag == "header" and not parent.article)
         named = tag not in ("body", "html", *ARTICLE) and not AROUND_NAMES.isdisjoint(words) and at not in self._wrappers
         hidden = parent.hidden or around or named
@@ -154,6 +157,16 @@ class Page:
         article = parent.article or tag in ARTICLE or main
         self._open.append(_Element(tag, path, hidden, article, len(self.blocks), at if named else -1, other))
 
+    @staticmethod
+    def _names(tag: str, names: dict[str, str], in_article: bool) -> set[str]:
+        """Words that may name an element as another part of the page."""
+        own, label = names.get("class", ""), names.get("id", "")
+        if not in_article:
+            return set(BETWEEN_NAMES.split(f"{own} {label}"))
+        if tag in CONTAINERS:
+            return set(BETWEEN_NAMES.split(own)) | {label} & OTHER_ARTICLES
+        return set(own.split()) & ADVERTS
+
     def _close_last(self, tags: set[str], within: set[str]) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
@@ -195,14 +208,18 @@ class Page:
             yield _digest(path), _digest(f"{path}\0{children}"), _digest(f"{path}\1{text}")
 
     def main_text(self, common: set[int]) -> str:
-        """Text without the branches of which both features are in ``common``."""
+        """Text without the branches of which both features are in ``common``.
+
+        A marked article stays, and so does the page's text if nothing else is left.
+        """
         keep = [True] * len(self.blocks)
         if common:
             for (_, _, first, last), (_, style, content) in zip(self.branches, self.features()):
                 if style in common and content in common:
                     keep[first:last] = [False] * (last - first)
-        marked = any(article for _, article in self.blocks)
-        return "\n\n".join(b for (b, article), k in zip(self.blocks, keep) if k and (article or not marked))
+        if any(article for _, article in self.blocks):
+            return "\n\n".join(b for b, article in self.blocks if article)
+        return "\n\n".join(b for (b, _), k in zip(self.blocks, keep) if k or not any(keep))
 
 
 def common_features(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import text_arrays as ta
 from linkrank.llm.toxicity import held_out
+from linkrank.llm.row_keys import row_key
 from linkrank.sources.staging import save_table
 from linkrank.sources.tables import read_table
 
@@ -208,18 +209,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             # First one row per text with what the frequent entries give, then its rare entries.
             own = pa.array(np.concatenate((np.arange(size), doc)).astype(np.int64))
             blank = np.zeros(len(doc), np.int64)
-            row_key = batch["row_key"].take(own)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((np.full(size, 2), which)).astype(np.int8)), row_key,
-                pa.array(np.concatenate((batch["row_key"].to_numpy(), keys.astype(U64).view(np.int64)))),
+                pa.array(np.concatenate((np.full(size, 2), which)).astype(np.int8)), batch["row_key"].take(own),
+                pa.array(np.concatenate((batch["spread"].to_numpy(), keys.astype(U64).view(np.int64)))),
                 pa.array(np.concatenate((np.ones(size, np.int64), times)).astype(np.int64)),
                 pa.array(np.concatenate((numbers[0], blank))), pa.array(np.concatenate((numbers[1], blank))),
                 pa.array(np.concatenate((sums[0], blank))), pa.array(np.concatenate((sums[1], blank)))],
                 ["which", "row_key", "key", "times", "n_tokens", "n_known", "base", "ppm"])
 
-    keyed = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    parts = keyed.select("row_key", "text").mapInArrow(
-        of_batches, "which byte, row_key long, key long, times long, n_tokens long, n_known long, base double, ppm double")
+    keyed = rows.withColumn("row_key", row_key("doc_id", "text"))
+    parts = keyed.select("row_key", F.xxhash64("row_key").alias("spread"), "text").mapInArrow(
+        of_batches, "which byte, row_key binary, key long, times long, n_tokens long, n_known long, base double, ppm double")
     values = (words.select(F.lit(0).cast("byte").alias("which"), "key", "value")
               .unionByName(probabilities.select(F.lit(1).cast("byte").alias("which"), "key", "value")))
     is_word, is_byte = F.col("which") == 0, F.col("which") == 1

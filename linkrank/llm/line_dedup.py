@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.row_keys import row_key
 from linkrank.sources.tables import read_table
 
 MIN_WORDS = 24
@@ -109,7 +110,7 @@ def _places(docs: DataFrame, min_words: int, lines_per_chunk: int) -> DataFrame:
                  pa.array(stops, pa.int32())], ["digest", "doc_id", "row_key", "start", "stop"])
 
     return (docs.select("doc_id", "text", "row_key")
-            .mapInArrow(of_batches, f"digest binary, doc_id {kind}, row_key long, start int, stop int")
+            .mapInArrow(of_batches, f"digest binary, doc_id {kind}, row_key binary, start int, stop int")
             .select("digest", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "start", "stop").alias("place")))
 
 
@@ -119,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_
     An earlier column of that name is replaced.
     """
     docs = docs.drop("removed_chunks")
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    keyed = docs.select("doc_id", "text", row_key("doc_id", "text").alias("row_key"))
     places = _places(keyed, min_words, lines_per_chunk)
     repeated = (places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("final"))
                 .where("first != final").select("digest", "first"))
@@ -128,7 +129,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_
     cuts = (places.join(repeated, "digest").where(~within_first)
             .groupBy(F.col("place.row_key").alias("_row_key")).agg(F.collect_set(F.struct("place.start", "place.stop")).alias("_cuts")))
     names = docs.columns
-    joined = (docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(cuts, "_row_key", "left")
+    joined = (docs.withColumn("_row_key", row_key("doc_id", "text")).join(cuts, "_row_key", "left")
               .select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(names)], "_cuts"))
     text_at = names.index("text")
 

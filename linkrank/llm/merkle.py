@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.row_keys import written_fields
 from linkrank.operators.positions import with_positions
 from linkrank.sources.staging import save_table
 from linkrank.sources.tables import read_table
@@ -43,8 +44,7 @@ NO_PATH = "cast(array() as array<struct<left:string,right:string>>)"
 
 def row_hash(fields: list[Column]) -> Column:
     """SHA-256 (hex) of fields, each written with its length in bytes."""
-    texts = [f.cast("string") for f in fields]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    return F.sha2(written_fields(fields), 256)
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -21,8 +21,8 @@ of near copies doesn't produce all its pairs.
 
 Defined cases: a null or blank text has fingerprint zero and is linked like
 any other; repeated rows give repeated results; a null ``doc_id`` is kept but
-never names a component; rows with one ``doc_id`` count as one document, whose
-links they share; extra columns are ignored.
+never names a component; rows with one ``doc_id`` but different texts are
+linked by their own texts; extra columns are ignored.
 """
 
 from __future__ import annotations

@@ -18,8 +18,8 @@ those with the smallest id hashes.  Scores use nothing but the text.
 
 Defined cases: null and blank texts have no evidence and get the score of an
 ordinary text; labels that are null or lack a document are ignored; if a
-document has several labels the highest counts; without labels of both
-classes every text gets the smoothed share of toxic labels.
+document has several labels the highest counts; unless documents of both
+classes are labelled, nothing tells a toxic text, and every score is near 0.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ DISCOUNT = 1.5
 MARGIN = 2.0
 #: One in so many of the sampled texts fits the curve instead of the models.
 CURVE_SHARE = 4
+#: Offset of the curve, and so every text's evidence, where toxic texts can't be told.
+NOTHING_KNOWN = -30.0
 #: Bytes that part words: all of ASCII but letters and digits.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -178,11 +180,10 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, margin: float = MARGIN) -> ToxicityModel:
     """Fit to the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks."""
     labels = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
-              .agg(F.max("toxic").cast("boolean").alias("toxic")))
+              .agg(F.max("toxic").cast("boolean").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi"))
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        share = (sizes.get(True, 0) + 0.5) / (sum(sizes.values()) + 1)
-        return ToxicityModel(np.zeros(0, U64), np.zeros(0), margin, 0.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(0, U64), np.zeros(0), margin, 0.0, NOTHING_KNOWN)
     order = F.xxhash64("doc_id", F.lit(1))
     picked = [labels.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(sample_docs) for t in (True, False)]
     # At most two times sample_docs ids.

@@ -24,6 +24,22 @@ def test_wrappers_named_after_other_parts_keep_the_article():
     assert Page(f"<aside>{article}</aside><p>Own").main_text(set()) == "Own"
 
 
+def test_names_inside_an_article_are_its_own():
+    page = ('<article><h2 id="login">Login</h2><section id="related-work"><p class="notice-text">Earlier work</p></section>'
+            '<h3><span id="Social">Social</span> life</h3><div class="comment-list">First!</div><p class="ad">Buy</p></article>')
+    assert Page(page).main_text(set()) == "Login\n\nEarlier work\n\nSocial life"
+
+
+def test_pages_that_share_an_article_keep_it(spark):
+    body = "<body><nav>Menu</nav>{}</body>"
+    rows = [(i, f"https://a.example/{i}", f'<head><meta name="token" content="{i}"></head>' + body.format("<article><p>Shared</p></article>"))
+            for i in range(20)]
+    rows += [(100 + i, f"https://b.example/{i}", f'<head><meta name="token" content="{i}"></head>' + body.format("<div><p>Shared</p></div>"))
+             for i in range(20)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 40 and {r.text for r in found} == {"Shared"}
+
+
 def test_odd_markup():
     assert Page("").main_text(set()) == ""
     assert Page("plain < text & more").main_text(set()) == "plain < text & more"

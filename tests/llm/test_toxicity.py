@@ -17,3 +17,18 @@ def test_scores_of_unseen_texts_and_odd_rows(spark, documents):
     assert len(found) == len(rows)
     assert all((found[i] >= 0.5) == (i % 5 == 0) for i in range(400, 500))
     assert found[600] == found[601] < 0.5
+
+
+def test_labels_of_other_documents_mark_nothing_as_toxic(spark, documents):
+    docs = documents([(i, f"plain text {i}") for i in range(20)])
+    for rows in ([(1000 + i, i % 2) for i in range(200)], [(1000 + i, i % 2) for i in range(200)] + [(3, 1)], []):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert all(r.score < 0.5 for r in toxicity.fit(docs, labels).score(docs, ["doc_id"]).collect())
+
+
+def test_empty_long_and_repeated_texts(spark, documents):
+    rows = [(i, "bozzword here" if i % 2 else "all fine here") for i in range(200)]      # a made-up toxic word
+    model = toxicity.fit(documents(rows), spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int"))
+    assert model.score(documents(rows).limit(0), ["doc_id"]).count() == 0
+    odd = documents([(1, "all fine here"), (1, "all fine here"), (2, "all fine here " * 100_000)])
+    assert all(r.score < 0.5 for r in model.score(odd, ["doc_id"]).collect())
