@@ -46,9 +46,9 @@ SPACE_MARK = "▁"
 #: Links with more than one in so many of all occurrences are sent to the tasks.
 FREQUENT = 500_000
 #: Links of units that a task remembers at most; it then starts anew.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_500_000
 #: Text that a task aligns at once.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 #: Places where a unit starts: a space after another character.
 CUT = re.compile(r"(?<=\S)(?= )")
 #: Where one of these stands, or at the start of a text, a space doesn't start a unit.
