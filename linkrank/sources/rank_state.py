@@ -10,7 +10,7 @@ positive integer.  Identical good lines count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.wiki import DANGLING_PLACEHOLDER
@@ -41,23 +41,21 @@ def read_state_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_state_lines(lines: DataFrame) -> DataFrame:
-    """Add ``good, title, rank, n, outlinks, divisor`` to a frame with ``line``."""
-    fields = F.split(F.col("line"), TAB, -1)
-    title, rank_text, n_text = fields[0], fields[1], fields[2]
-    links = F.slice(fields, 4, F.greatest(F.size(fields) - 3, F.lit(1)))
-    rank = F.when(rank_text.rlike(DECIMAL), rank_text.try_cast("double"))
-    n = F.when(n_text.rlike(r"^[0-9]+\z"), n_text.try_cast("bigint"))
-    good = (F.col("line").isNotNull() & (F.size(fields) >= 4) & (title != "")
-            & rank.isNotNull() & ~F.isnan(rank) & (F.abs(rank) < F.lit(float("inf")))
-            & n.isNotNull() & (n > 0))
-    good = F.coalesce(good, F.lit(False))
-    return (lines.withColumn("good", good)
-            .withColumn("title", F.when(F.col("good"), title))
-            .withColumn("rank", F.when(F.col("good"), rank))
-            .withColumn("n", F.when(F.col("good"), n))
-            .withColumn("outlinks", F.when(F.col("good"), F.array_sort(
-                F.filter(links, lambda x: x != F.lit(DANGLING_PLACEHOLDER)))))
-            .withColumn("divisor", F.when(F.col("good"), F.size(links).cast("bigint"))))
+    """Add ``good, title, rank, n, outlinks, divisor`` to a frame with ``line``; all but ``good`` are null on damaged lines."""
+
+    def typed(fields: Column) -> Column:
+        title, rank_text, n_text = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
+        rank = F.when(rank_text.rlike(DECIMAL), rank_text.try_cast("double"))
+        n = F.when(n_text.rlike(r"^[0-9]+\z"), n_text.try_cast("bigint"))
+        good = F.coalesce((F.size(fields) >= 4) & (title != "") & (F.abs(rank) < float("inf")) & (n > 0), F.lit(False))
+        links = F.slice(fields, 4, F.greatest(F.size(fields) - 3, F.lit(1)))
+        outlinks = F.array_sort(F.filter(links, lambda x: x != DANGLING_PLACEHOLDER))
+        values = {"title": title, "rank": rank, "n": n, "outlinks": outlinks, "divisor": F.size(links).cast("bigint")}
+        return F.struct(good.alias("good"), *[F.when(good, v).alias(k) for k, v in values.items()])
+
+    # The lambda binds the fields, so a line is split once however often they are used.
+    parsed = F.transform(F.array(F.split("line", TAB, -1)), typed)[0]
+    return lines.withColumn("_parsed", parsed).select("*", "_parsed.*").drop("_parsed")
 
 
 def good_states(parsed: DataFrame) -> DataFrame:

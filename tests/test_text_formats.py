@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators import graph as gr
 from linkrank.operators import iterative as it
 from linkrank.operators import rank as rk
 from linkrank.plans import states
@@ -52,3 +53,37 @@ def test_chain_converges_when_its_rank_is_passed_on(spark):
 def test_empty_state_gives_no_rows(spark):
     empty = spark.createDataFrame([], STATE)
     assert states.resume_from_states(empty, scratch_path(spark, "resume"), partitions=2).count() == 0
+
+
+def test_state_lines_are_typed_or_damaged(spark):
+    lines = ["A\t5.3842723E-5\t9\tC\tB", "B\t0.5\t9\t ", "C\t1.\t9\tA\t ", "D\tNaN\t9\tA", "E\t0.1\t?\tA", "F\t0.1\t9", "", "G", "\t0.1\t9\tA", "H\t1e999\t9\tA",
+             "I\t0.1\t0\tA", "J\t0.1\t9\t", None]
+    parsed = rank_state.parse_state_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id int, line string"))
+    rows = {r.line_id: tuple(r)[2:] for r in parsed.collect()}
+    assert rows[0] == (True, "A", 5.3842723e-5, 9, ["B", "C"], 2) and rows[1] == (True, "B", 0.5, 9, [], 1)
+    assert rows[2] == (True, "C", 1.0, 9, ["A"], 2) and rows[11] == (True, "J", 0.1, 9, [""], 1)
+    assert all(rows[i] == (False, None, None, None, None, None) for i in (*range(3, 11), 12))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_report_files_hold_ties_in_order(spark):
+    ranks = [(f"p{i:03}", 0.25 if i % 3 else 0.5 - i / 1000) for i in range(90)] + [("é", 0.25), ("Z", 0.25)]
+    report = rk.report(spark.createDataFrame(ranks, "title string, rank double").repartition(5), 40)
+    root = scratch_path(spark, "reports")
+    adjacency = spark.createDataFrame([("A", ["B"])], "title string, outlinks array<string>")
+    results.write_results(spark, adjacency, 40, {1: report, 8: report.where("position <= 3")}, root)
+    best_first = sorted((r for r in ranks if r[1] > 5 / 40), key=lambda r: (-r[1], r[0].encode()))
+    for k, wanted in ((1, best_first), (8, best_first[:3])):
+        lines = [r.value for r in spark.read.text(f"{root}/iter{k}").collect()]
+        assert lines == [f"{title}\t{rank}" for title, rank in wanted]
+        rows = results.read_ranking(spark, f"{root}/iter{k}").orderBy("line_no").collect()
+        assert [tuple(r) for r in rows] == [(i, *r) for i, r in enumerate(wanted, 1)]
+    assert [r.value for r in spark.read.text(f"{root}/n").collect()] == ["40\t"]
+    assert [r.value for r in spark.read.text(f"{root}/outlinks").collect()] == ["A\tB\t"]
+
+
+def test_special_names_are_left_out(spark):
+    edges = [("A", "B"), ("A", "Talk:B"), ("User:C/x", "A"), ("A", "B#History"), ("A/b", "B"), ("A_b", "C.d"), ("A", "A")]
+    kept = gr.filter_special_names(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {tuple(r) for r in kept} == {("A", "B"), ("A_b", "C.d"), ("A", "A")}
