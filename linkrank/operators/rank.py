@@ -30,6 +30,7 @@ a lost executor costs at most that many steps of recomputation.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.order import rank_order
 from linkrank.operators.graph import LinkGraph, ranked_vertices
 from linkrank.operators.positions import with_positions
-from linkrank.sources.staging import save_bucketed
+from linkrank.sources.staging import finished_folders, save_bucketed
 
 DAMPING = 0.85
 ITERATIONS = 8
@@ -65,9 +66,22 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def save_ranks(ranks: DataFrame, partitions: int) -> DataFrame:
+def save_ranks(ranks: DataFrame, partitions: int, path: str | None = None) -> DataFrame:
     """Store a rank vector as a table bucketed by ``title``."""
-    return save_bucketed(ranks, "title", partitions, "ranks")
+    return save_bucketed(ranks, "title", partitions, "ranks", path)
+
+
+def saved_ranks(spark: SparkSession, folder: str) -> tuple[int, DataFrame | None]:
+    """The last step that a converging run saved in ``folder`` and its vector; ``(0, None)`` if there is none."""
+    steps = [name for name in finished_folders(spark, folder) if name.startswith("step")]
+    if not steps:
+        return 0, None
+    last = max(steps, key=_step_of)
+    return _step_of(last), spark.read.schema("title string, rank double").parquet(f"{folder}/{last}")
+
+
+def _step_of(name: str) -> int:
+    return int(name.removeprefix("step").split("-")[0])
 
 
 def prepare(graph: LinkGraph, partitions: int | None = None) -> RankGraph:
@@ -206,7 +220,7 @@ def rank_change(new: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def iterate_until_converged(graph: RankGraph, ranks: DataFrame, step, tolerance: float = 1e-10,
-                            max_iterations: int = 200) -> tuple[DataFrame, int]:
+                            max_iterations: int = 200, folder: str | None = None) -> tuple[DataFrame, int]:
     """Apply ``step(ranks)`` until the L1 change of a step is below ``tolerance``.
 
     Steps run in chunks, one job per chunk: the chunk's steps are chained in
@@ -219,10 +233,14 @@ def iterate_until_converged(graph: RankGraph, ranks: DataFrame, step, tolerance:
     end are two steps long, so the reported step count is at most one past
     the first step whose change is below ``tolerance``.  Should a longer chunk
     end below it, the chunk is repeated from its start with half its length.
+
+    Given a ``folder``, each chunk's vector is saved there under its step, and a run that was
+    stopped goes on from the last of them; it has to be a run over the same graph.
     Returns the last vector and the number of steps taken.
     """
-    current = save_ranks(ranks, graph.partitions)
-    k, chunk, last_change = 0, 2, None
+    k, saved = saved_ranks(ranks.sparkSession, folder) if folder else (0, None)
+    current = save_ranks(ranks if saved is None else saved, graph.partitions)
+    chunk, last_change = 2, None
     while k < max_iterations:
         size = max(1, min(chunk, max_iterations - k))
         before = current
@@ -231,7 +249,8 @@ def iterate_until_converged(graph: RankGraph, ranks: DataFrame, step, tolerance:
         observed = Observation(f"change_{k + size}")
         changed = rank_change(step(before), before).observe(
             observed, F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1"))
-        after = save_ranks(changed.select("title", "rank"), graph.partitions)
+        after = save_ranks(changed.select("title", "rank"), graph.partitions,
+                           f"{folder}/step{k + size}-{uuid.uuid4().hex}" if folder else None)
         change = observed.get["l1"]
         if change < tolerance and size > 2:
             # Some step inside the chunk may have been the last: go back and look closer.
@@ -251,10 +270,13 @@ def iterate_until_converged(graph: RankGraph, ranks: DataFrame, step, tolerance:
 
 
 def pagerank_until_converged(graph: RankGraph, damping: float = DAMPING, tolerance: float = 1e-10,
-                             max_iterations: int = 200) -> tuple[DataFrame, int]:
-    """The RANK rule from ``1/N``, iterated until the L1 change drops below ``tolerance``."""
+                             max_iterations: int = 200, folder: str | None = None) -> tuple[DataFrame, int]:
+    """The RANK rule from ``1/N``, iterated until the L1 change drops below ``tolerance``.
+
+    ``folder`` is where a stopped run finds its last vector again.
+    """
     start = init_ranks(graph.vertices, graph.n)
     if graph.n <= 0:
         return start, 0
     return iterate_until_converged(graph, start, lambda r: pagerank_step(graph, r, damping),
-                                   tolerance, max_iterations)
+                                   tolerance, max_iterations, folder)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import rank as rk
 from linkrank.operators.graph import build_link_graph
+from linkrank.operators.incremental import limit_weights
 from linkrank.plans.common import graph_of, table_columns
+from linkrank.sources.staging import save_table
 
 
 def namespace_of(title: Column, namespaces: DataFrame) -> Column:
@@ -74,3 +76,23 @@ def link_changes(dump_pages: DataFrame, before: datetime.datetime | None = None,
 def link_changes_between_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Links that bring the first dump's graph up to the last dump's."""
     return link_changes(table_columns(spark, root, "dump_pages", ("rec_id", "dump_date", "xml")))
+
+
+def updated_ranks(dump_pages: DataFrame, before: datetime.datetime | None = None,
+                  after: datetime.datetime | None = None) -> DataFrame:
+    """``title, rank, rank_before``: limit ranks of a dump, found from those of an earlier one.
+
+    Dumps are chosen as in ``compare_reports``.  Both dumps' weights are saved; the later ones are what the next dump starts from.
+    """
+    dates = dump_pages.agg(F.min("dump_date").alias("first"), F.max("dump_date").alias("last")).first()
+    graphs = [build_link_graph(dump_pages.where(F.col("dump_date") == F.lit(date)).select("rec_id", "xml"))
+              for date in (before or dates["first"], after or dates["last"])]
+    earlier = save_table(limit_weights(graphs[0]), "limit_weights")
+    later = save_table(limit_weights(graphs[1], earlier), "limit_weights")
+    old = earlier.select("title", (F.col("weight") / max(graphs[0].n, 1)).alias("rank_before"))
+    return later.select("title", (F.col("weight") / max(graphs[1].n, 1)).alias("rank")).join(old, "title", "left")
+
+
+def incremental_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks of the last dump, brought up to date from those of the first."""
+    return updated_ranks(table_columns(spark, root, "dump_pages", ("rec_id", "dump_date", "xml")))

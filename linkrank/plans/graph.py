@@ -15,6 +15,7 @@ from linkrank.operators import rank as rk
 from linkrank.operators import records as rec
 from linkrank.operators import redirects as rd
 from linkrank.operators import revisions as rv
+from linkrank.operators import related as rl
 from linkrank.plans.common import graph_of, records_of
 from linkrank.plans.wiki import GRAPH_RULE_SQL, pagerank_steps_sql
 from linkrank.session import scratch_path
@@ -264,17 +265,27 @@ def build_rank_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_state_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """The iteration-3 state saved as text, loaded back and continued to 8.
+    """The iteration-3 state saved as text and loaded back; the run then goes on to iteration 8.
 
-    Continuing the loaded state for five more steps must give the same ranks
-    as eight uninterrupted steps; the loaded state is returned.
+    Should the loaded state lead to other ranks than eight steps without a
+    stop, the job fails.  The loaded state is returned.
     """
     graph = graph_of(spark, root)
     prepared = rk.prepare(graph)
-    r3 = rk.pagerank(prepared, snapshots=(3,))[3]
+    vectors = rk.pagerank(prepared, snapshots=(3, rk.ITERATIONS))
     path = scratch_path(spark, "state3")
-    rank_state.write_state(state_frame(prepared, r3, graph.edges, graph.dangling), path)
-    return rank_state.good_states(rank_state.parse_state_lines(rank_state.read_state_lines(spark, path)))
+    rank_state.write_state(state_frame(prepared, vectors[3], graph.edges, graph.dangling), path)
+    loaded = save_table(rank_state.good_states(rank_state.parse_state_lines(rank_state.read_state_lines(spark, path))), "loaded_state")
+    resumed, _ = rk.iterate(prepared, rk.save_ranks(loaded.select("title", "rank"), prepared.partitions), rk.ITERATIONS - 3, first=4)
+    changes = rk.rank_change(resumed, vectors[rk.ITERATIONS])
+    if changes.where(F.col("change") > 1e-12 * F.col("rank")).head(1):
+        raise RuntimeError("the loaded state leads to other ranks than an unbroken run")
+    return loaded
+
+
+def related_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten pages most often linked together with each page."""
+    return rl.related_pages(graph_of(spark, root).edges)
 
 
 # Reference SQL (DuckDB) for graph-level jobs over a ``wiki_records`` view.
@@ -360,3 +371,13 @@ BUILD_RANK_STATE_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT v.title, 1::DOUBLE / (SEL
 STREAMING_INLINK_COUNTS_SQL = (f"WITH {GRAPH_RULE_SQL} SELECT dst AS target, "
                                "count(DISTINCT rec_id)::BIGINT AS linking_records, count(*)::BIGINT AS occurrences "
                                "FROM occurrences GROUP BY dst")
+
+RELATED_PAGES_SQL = f"""WITH {GRAPH_RULE_SQL},
+sizes AS (SELECT dst, count(*) AS size FROM edges GROUP BY dst),
+pairs AS (SELECT a.dst AS title, b.dst AS related, count(*) AS shared
+          FROM edges a JOIN edges b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL HAVING count(*) >= 2),
+scored AS (SELECT p.*, shared::DOUBLE / (s.size + r.size - shared) AS score
+           FROM pairs p JOIN sizes s ON s.dst = p.title JOIN sizes r ON r.dst = p.related)
+SELECT title, (row_number() OVER w)::INTEGER AS position, related, shared, score FROM scored
+WINDOW w AS (PARTITION BY title ORDER BY score DESC, shared DESC, related)
+QUALIFY row_number() OVER w <= 10"""

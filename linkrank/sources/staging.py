@@ -32,15 +32,16 @@ def _remember(df: DataFrame, path: str, table: str | None = None) -> DataFrame:
     return df
 
 
-def save_bucketed(df: DataFrame, key: str, buckets: int, name: str = "stage") -> DataFrame:
+def save_bucketed(df: DataFrame, key: str, buckets: int, name: str = "stage", path: str | None = None) -> DataFrame:
     """Write ``df`` bucketed by ``key`` into ``buckets`` buckets and read it back.
 
     The frame is hash-partitioned by ``key`` first (no exchange when it
-    already is), so each bucket is written as one file.
+    already is), so each bucket is written as one file.  ``path`` is a new
+    folder of the caller's choice, for tables that a later run reads.
     """
     spark = df.sparkSession
     table = f"linkrank_{name}_{uuid.uuid4().hex}"
-    path = scratch_path(spark, name)
+    path = path or scratch_path(spark, name)
     (df.repartition(buckets, key).write.format("parquet")
      .bucketBy(buckets, key).option("path", path)
      .saveAsTable(table))
@@ -70,6 +71,13 @@ def drop_saved(df: DataFrame) -> None:
     remove_folder(spark, path)
 
 
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` whose table was written to its end, in order; none if ``parent`` doesn't exist."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getParent().getName() for f in found or ())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

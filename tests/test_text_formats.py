@@ -87,3 +87,17 @@ def test_special_names_are_left_out(spark):
     edges = [("A", "B"), ("A", "Talk:B"), ("User:C/x", "A"), ("A", "B#History"), ("A/b", "B"), ("A_b", "C.d"), ("A", "A")]
     kept = gr.filter_special_names(spark.createDataFrame(edges, "src string, dst string")).collect()
     assert {tuple(r) for r in kept} == {("A", "B"), ("A_b", "C.d"), ("A", "A")}
+
+
+def test_stopped_run_goes_on_from_its_last_step(spark):
+    links = [(f"p{i}", f"p{(i * 3 + 1) % 9}", 2) for i in range(9)] + [(f"p{i}", f"p{(i * 5 + 2) % 9}", 2) for i in range(9)]
+    graph = rk.RankGraph(links=spark.createDataFrame(links, "src string, dst string, divisor long"),
+                         vertices=spark.createDataFrame([(f"p{i}", 2) for i in range(9)], "title string, divisor long"), n=9, partitions=2)
+    folder = scratch_path(spark, "stopped")
+    assert rk.saved_ranks(spark, folder) == (0, None)
+    _, stopped = rk.pagerank_until_converged(graph, max_iterations=6, folder=folder)
+    assert stopped == 6 and rk.saved_ranks(spark, folder)[0] == 6
+    resumed, steps = rk.pagerank_until_converged(graph, folder=folder)
+    whole, all_steps = rk.pagerank_until_converged(graph)
+    assert steps > 6 and abs(steps - all_steps) <= 2
+    assert {r.title: round(r.rank, 9) for r in resumed.collect()} == {r.title: round(r.rank, 9) for r in whole.collect()}
