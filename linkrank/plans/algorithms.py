@@ -10,12 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators import analysis as an
+from linkrank.operators import bridges as br
 from linkrank.operators import iterative as it
+from linkrank.operators import landmarks as lm
+from linkrank.operators import reach as rc
+from linkrank.operators.graph import ranked_vertices
+from linkrank.operators.truss import truss_numbers
 from linkrank.plans.common import graph_of
 from linkrank.plans.edge_lists import loaded_edges
 from linkrank.sources.tables import read_table
 
 TOP_PER_SEED = 20
+LANDMARKS = 16
 
 
 def _edge_list_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -118,3 +125,34 @@ def per_seed_top_pages(spark: SparkSession, root: str) -> DataFrame:
     top = (local.withColumn("position", F.row_number().over(Window.partitionBy("seed").orderBy(*order)))
            .where(F.col("position") <= TOP_PER_SEED))
     return top.select("seed", F.col("position").cast("int").alias("position"), "title", "rank")
+
+
+def page_closeness(spark: SparkSession, root: str) -> DataFrame:
+    """From how many pages each page can be reached, and how near they are (estimates)."""
+    titles, edges = _wiki_nodes_edges(spark, root)
+    return rc.reach(titles, edges)
+
+
+def two_hop_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """How many pages each ranked page links to, and about how many it reaches in two clicks."""
+    graph = graph_of(spark, root)
+    return rc.two_hop_reach(ranked_vertices(graph.edges, graph.dangling), graph.edges)
+
+
+def k_truss_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Truss number of each linked pair of the wiki graph."""
+    _, edges = _wiki_nodes_edges(spark, root)
+    return truss_numbers(edges)
+
+
+def landmark_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Distances of the saved edge list's pages to and from its most-linked pages."""
+    _, edges = _edge_list_graph(spark, root)
+    counts = edges.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("in_degree"))
+    return lm.landmark_index(edges, an.top_by_count(counts, "in_degree", LANDMARKS))
+
+
+def bridge_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of the wiki graph whose loss would cut pages off, and how many."""
+    _, edges = _wiki_nodes_edges(spark, root)
+    return br.bridge_links(edges)

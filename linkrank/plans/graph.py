@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import analysis as an
 from linkrank.operators import graph as gr
+from linkrank.operators import labels as lb
 from linkrank.operators import rank as rk
 from linkrank.operators import records as rec
 from linkrank.operators import redirects as rd
@@ -288,6 +289,13 @@ def related_pages(spark: SparkSession, root: str) -> DataFrame:
     return rl.related_pages(graph_of(spark, root).edges)
 
 
+def category_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-ranked members of each category."""
+    graph = graph_of(spark, root)
+    ranks = rk.pagerank(rk.prepare(graph), snapshots=(rk.ITERATIONS,))[rk.ITERATIONS]
+    return lb.category_top_pages(rec.link_occurrences(graph.parsed), ranks)
+
+
 # Reference SQL (DuckDB) for graph-level jobs over a ``wiki_records`` view.
 BUILD_LINK_GRAPH_SQL = f"WITH {GRAPH_RULE_SQL} SELECT src, dst FROM edges"
 DANGLING_PAGES_SQL = f"WITH {GRAPH_RULE_SQL} SELECT title FROM dangling"
@@ -381,3 +389,11 @@ scored AS (SELECT p.*, shared::DOUBLE / (s.size + r.size - shared) AS score
 SELECT title, (row_number() OVER w)::INTEGER AS position, related, shared, score FROM scored
 WINDOW w AS (PARTITION BY title ORDER BY score DESC, shared DESC, related)
 QUALIFY row_number() OVER w <= 10"""
+
+CATEGORY_TOP_PAGES_SQL = f"""{PAGE_RANKS_SQL_8},
+members AS (SELECT DISTINCT dst AS category, src AS title FROM occurrences WHERE starts_with(dst, 'Category:')),
+sizes AS (SELECT category, count(*)::BIGINT AS members FROM members GROUP BY category)
+SELECT category, (row_number() OVER w)::INTEGER AS position, title, rank, members
+FROM members JOIN r8 USING (title) JOIN sizes USING (category)
+WINDOW w AS (PARTITION BY category ORDER BY printf('%.11e', rank)::DOUBLE DESC, title)
+QUALIFY row_number() OVER w <= 10"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import analysis as an
+from linkrank.operators import labels as lb
 from linkrank.operators import records as rec
 from linkrank.operators import redirects as rd
 from linkrank.operators import revisions as rv
@@ -60,6 +61,11 @@ def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
     return rec.redirect_targets(records_of(spark, root))
 
 
+def link_label_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages each link label leads to, and how often."""
+    return lb.label_dictionary(records_of(spark, root))
+
+
 def redirect_problems(spark: SparkSession, root: str) -> DataFrame:
     """Redirects that lead to a page only over others, to no page, or in a circle."""
     records = records_of(spark, root)
@@ -150,6 +156,13 @@ SELECT rec_id, src, ordinal,
        replace(split_part(replace(raw, ' ', '_'), '|', 1), '&amp;', '&') AS dst
 FROM ({EXTRACT_LINKS_SQL})"""
 
+LINK_LABEL_DICTIONARY_SQL = rf"""
+WITH l AS (SELECT CASE WHEN contains(e.raw, '|') THEN e.raw[strpos(e.raw, '|') + 1:] ELSE e.raw END AS label, n.dst AS target
+           FROM ({EXTRACT_LINKS_SQL}) e JOIN ({NORMALIZE_LINKS_SQL}) n USING (rec_id, ordinal)
+           WHERE n.dst IN (SELECT title FROM ({PAGE_BODIES_SQL})))
+SELECT label, target, count(*)::BIGINT AS occurrences, count(*) / sum(count(*)) OVER (PARTITION BY label) AS share
+FROM l GROUP BY label, target"""
+
 PAGE_COUNT_SQL = rf"SELECT count(*)::BIGINT AS n FROM ({PAGE_BODIES_SQL})"
 
 RECORD_VALIDATION_SQL = r"""
