@@ -50,6 +50,10 @@ INDEX = "page_id long, url string, digest string, record_type string, file strin
 RECORD = "page_id long, url string, record_type string, refers_to long, digest string, payload_bytes long, payload binary"
 
 
+#: Compressed records that a task reads on average.
+TASK_BYTES = 4 << 20
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:/") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
@@ -184,7 +188,10 @@ def read_records(selected: DataFrame, folder: str, with_payload: bool = True) ->
                             found = [r | {"payload": None} for r in found]
                         yield pa.RecordBatch.from_pylist(found, RECORD_ARROW)
 
-    return (selected.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # Tasks are dealt stretches of the archives, as many as the records' bytes need: the index says little of the work.
+    ranges = selected.select("file", "offset", "length")
+    tasks = -(-(ranges.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    return (ranges.repartition(tasks, "file", F.floor(F.col("offset") / TASK_BYTES)).sortWithinPartitions("file", "offset")
             .mapInArrow(of_partition, RECORD))
 
 
