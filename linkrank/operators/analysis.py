@@ -207,13 +207,12 @@ def dump_file_summary(records: DataFrame, late_after_days: int = 2) -> DataFrame
 def namespace_page_counts(valid: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Records and distinct titles per declared ``<ns>`` number, with its prefix.
 
-    The namespace list is a fixed, small dimension table (one row per
-    namespace of the wiki), so it is broadcast.
+    Records are counted before the names are joined.
     """
     counts = (valid.select(wiki.namespace_id(F.col("xml")).alias("ns_id"), "title")
               .groupBy("ns_id").agg(F.count(F.lit(1)).alias("records"),
                                     F.countDistinct("title").alias("titles")))
-    names = F.broadcast(namespaces.select("ns_id", "prefix"))
+    names = namespaces.select("ns_id", "prefix")
     return counts.join(names, "ns_id", "left").select("ns_id", "prefix", "records", "titles")
 
 
@@ -228,7 +227,7 @@ def namespace_of_titles(ranks: DataFrame, namespaces: DataFrame) -> DataFrame:
     # up to the first ':' and look it up in the (small, fixed) namespace list.
     head = F.concat(F.substring_index("title", ":", 1), F.lit(":"))
     tagged = ranks.withColumn("_head", F.when(F.instr("title", ":") > 0, head))
-    joined = tagged.join(F.broadcast(prefixes), tagged["_head"] == prefixes["head"], "left")
+    joined = tagged.join(prefixes, tagged["_head"] == prefixes["head"], "left")
     return joined.select(
         *[tagged[c] for c in ranks.columns],
         F.coalesce(prefixes["ns_id"], F.lit(0)).alias("ns_id"),

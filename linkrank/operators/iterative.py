@@ -158,7 +158,8 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> D
     keeps its own.  Label counts are aggregated per (node, label) before
     the per-node choice, so a hub's neighbourhood is never gathered.
     """
-    nbrs = stored_by_title(both_ways(edges), "neighbours")
+    # Stored by neighbour: votes are joined where they are, and only their counts move.
+    nbrs = save_bucketed(both_ways(edges), "nbr", partitions_of(edges), "neighbours")
     labels = stored_by_title(nodes.select("title", F.col("title").alias("label")).distinct(), "labels")
     for _ in range(rounds):
         votes = (nbrs.join(labels.select(F.col("title").alias("nbr"), F.col("label").alias("vote")), "nbr")
@@ -179,7 +180,7 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     per-node histogram of neighbour values (at most one row per distinct
     value), not from a gathered neighbour list.
     """
-    nbrs = stored_by_title(both_ways(edges), "neighbours")
+    nbrs = save_bucketed(both_ways(edges), "nbr", partitions_of(edges), "neighbours")
     degree = nbrs.groupBy("title").agg(F.count(F.lit(1)).alias("core"))
     start = (nodes.select("title").distinct().join(degree, "title", "left")
              .select("title", F.coalesce("core", F.lit(0)).cast("long").alias("core")))
@@ -252,8 +253,11 @@ def hits(edges: DataFrame, tolerance: float = 1e-12) -> DataFrame:
 
 
 def rank_tolerance(nodes: int, damping: float = 0.85) -> float:
-    """L1 change of one round at which a damped iteration has settled for 1e-6 relative accuracy."""
-    return 1e-8 * (1.0 - damping) / max(nodes, 1)
+    """L1 change of one round at which a damped iteration has settled for 1e-6 relative accuracy.
+
+    Rounding alone changes a vector of sum 1 by some 1e-16, so no less is asked for.
+    """
+    return max(1e-8 * (1.0 - damping) / max(nodes, 1), 1e-15)
 
 
 def rank_links(edges: DataFrame, partitions: int) -> DataFrame:
@@ -325,7 +329,7 @@ def seeded_pagerank(nodes: DataFrame, edges: DataFrame, seeds: DataFrame,
     start = seeds.select("seed", F.col("seed").alias("title"), F.lit(1.0).alias("rank"))
     x, _ = until_converged(start, step, ["rank"], tolerance, chain=True, keys=["seed", "title"])
     totals = x.groupBy("seed").agg(F.sum("rank").alias("total"))
-    return x.join(F.broadcast(totals), "seed").select(
+    return x.join(totals, "seed").select(
         "seed", "title", (F.col("rank") / F.col("total")).alias("rank"))
 
 

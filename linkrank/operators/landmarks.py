@@ -33,6 +33,24 @@ def hops_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
         reached = reached.unionByName(found)
 
 
+def shortest_paths(edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """``from_title, to_title, hops, path``: a shortest path between every two of ``pages`` (``title``) that links connect.
+
+    ``path`` lists the titles from end to end.  Of several shortest paths it is the first in order of titles.
+    """
+    out = stored_by_title(edges.where("src != dst").select(F.col("src").alias("title"), "dst").distinct(), "out_links")
+    level = save_table(pages.select(F.col("title").alias("start"), "title").distinct().withColumn("path", F.array("title")), "paths")
+    reached = level
+    while level.head(1):
+        # Paths of one length compare title by title, and the first one to a page goes on from the first ones before it.
+        longer = (out.join(level, "title").select("start", F.col("dst").alias("title"), F.concat("path", F.array("dst")).alias("path"))
+                  .groupBy("start", "title").agg(F.min("path").alias("path")))
+        level = save_table(longer.join(reached.select("start", "title"), ["start", "title"], "left_anti"), "paths")
+        reached = reached.unionByName(level)
+    return (reached.join(pages.select("title").distinct(), "title", "left_semi").where("start != title")
+            .select(F.col("start").alias("from_title"), F.col("title").alias("to_title"), (F.size("path") - 1).alias("hops"), "path"))
+
+
 def landmark_index(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
     """``landmark, title, hops_to, hops_from`` for the pages that ``landmarks`` (``title``) reach or are reached by.
 

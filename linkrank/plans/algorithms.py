@@ -156,3 +156,9 @@ def bridge_links(spark: SparkSession, root: str) -> DataFrame:
     """Links of the wiki graph whose loss would cut pages off, and how many."""
     _, edges = _wiki_nodes_edges(spark, root)
     return br.bridge_links(edges)
+
+
+def shortest_link_paths(spark: SparkSession, root: str) -> DataFrame:
+    """A shortest way by links between every two seed titles of the saved edge list."""
+    nodes, edges = _edge_list_graph(spark, root)
+    return lm.shortest_paths(edges, _seeds(spark, root, "edge_lines").join(nodes, "title", "left_semi"))

@@ -17,6 +17,7 @@ from linkrank.operators import records as rec
 from linkrank.operators import redirects as rd
 from linkrank.operators import revisions as rv
 from linkrank.operators import related as rl
+from linkrank.operators import search as sr
 from linkrank.plans.common import graph_of, records_of
 from linkrank.plans.wiki import GRAPH_RULE_SQL, pagerank_steps_sql
 from linkrank.session import scratch_path
@@ -296,6 +297,12 @@ def category_top_pages(spark: SparkSession, root: str) -> DataFrame:
     return lb.category_top_pages(rec.link_occurrences(graph.parsed), ranks)
 
 
+def search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The pages that hold each word, highest-ranked first."""
+    ranks = rk.pagerank(rk.prepare(graph_of(spark, root)), snapshots=(rk.ITERATIONS,))[rk.ITERATIONS]
+    return sr.search_index(records_of(spark, root, ("rec_id", "xml", "source_file")), ranks)
+
+
 # Reference SQL (DuckDB) for graph-level jobs over a ``wiki_records`` view.
 BUILD_LINK_GRAPH_SQL = f"WITH {GRAPH_RULE_SQL} SELECT src, dst FROM edges"
 DANGLING_PAGES_SQL = f"WITH {GRAPH_RULE_SQL} SELECT title FROM dangling"

@@ -11,6 +11,7 @@ from page_records import records_frame
 
 from linkrank.operators import labels, landmarks, reach
 from linkrank.operators.bridges import bridge_links
+from linkrank.operators.search import search_index
 from linkrank.operators.truss import truss_numbers
 
 EDGES = "src string, dst string"
@@ -136,3 +137,35 @@ def test_bridges(spark, wiki):
     rows = bridge_links(spark.createDataFrame(edges, EDGES)).collect()
     assert {tuple(r) for r in rows} == expected and len(rows) == len(expected)
     assert bridge_links(spark.createDataFrame([("a", "a")], EDGES)).count() == 0
+
+
+def test_first_of_the_shortest_paths(spark, wiki):
+    edges = wiki + [("s", "b"), ("s", "a"), ("a", "x"), ("b", "w"), ("w", "e"), ("x", "e"), ("e", "e")]
+    asked, distance = ["s", "e", "p1", "p5", "c0", "alone"], hops(edges)
+    out = defaultdict(set)
+    for a, b in edges:
+        out[a].add(b)
+
+    def first_path(a, b):
+        path = [a]
+        while path[-1] != b:
+            left = distance[path[-1], b]
+            path.append(min(x for x in out[path[-1]] if distance.get((x, b)) == left - 1))
+        return path
+
+    rows = landmarks.shortest_paths(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(t,) for t in asked * 2], "title string")).collect()
+    expected = {(a, b): first_path(a, b) for a in asked for b in asked if a != b and (a, b) in distance}
+    assert {(r.from_title, r.to_title): r.path for r in rows} == expected and len(rows) == len(expected)
+    assert all(r.hops == len(r.path) - 1 for r in rows)
+
+
+def test_search_index(spark):
+    page = lambda title, day, text: (f"<page><title>{title}</title><revision><id>{day}</id><timestamp>2026-01-0{day}T00:00:00Z</timestamp>"
+                                     f"<text>{text}</text></revision></page>")
+    blocks = [page("Old Mill", 1, "gone"), page("Old Mill", 2, "The mill&amp;Mill, 12 mills"), page("Other", 1, "THE e\u0301te &lt;b&gt;"), page("Third", 1, "")]
+    records = spark.createDataFrame([(i, b, "f") for i, b in enumerate(blocks)], "rec_id long, xml string, source_file string")
+    index = search_index(records, spark.createDataFrame([("Other", 0.5), ("Third", 0.1)], "title string, rank double"))
+    assert {tuple(r) for r in index.collect()} == {
+        ("old", 1, "Old_Mill", 1, True, None), ("mill", 1, "Old_Mill", 3, True, None), ("12", 1, "Old_Mill", 1, False, None),
+        ("mills", 1, "Old_Mill", 1, False, None), ("the", 1, "Other", 1, False, 0.5), ("the", 2, "Old_Mill", 1, False, None),
+        ("other", 1, "Other", 1, True, 0.5), ("e\u0301te", 1, "Other", 1, False, 0.5), ("b", 1, "Other", 1, False, 0.5), ("third", 1, "Third", 1, True, 0.1)}
