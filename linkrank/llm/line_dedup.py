@@ -10,9 +10,10 @@ chunks of ``min_words`` words or more, the shortest run of lines with that many
 words is looked up from every line on, and up to every line.  Every repeated run
 of whole lines with ``min_words`` words or more is so found from its first line to
 its last, while a common single line stays.  Passages that occur more than once
-are removed everywhere but at their first place, in order of ``doc_id``.  They
-are the same if their 128-bit BLAKE2 digests are; no two different texts with
-equal digests are known.
+are removed everywhere but at their first place, in order of ``doc_id``.
+
+Digests only propose repeats.  The bytes of all passages with one digest are then
+compared, and if they ever differ, those passages stay.
 
 ``removed_chunks`` counts the chunks that lost lines.
 
@@ -33,9 +34,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.row_keys import row_key
+from linkrank.sources.staging import save_table
 from linkrank.sources.tables import read_table
 
 MIN_WORDS = 24
+#: Passages are handed on for comparison in batches of about this size.
+COMPARED_BYTES = 1 << 23
 #: One in so many lines ends a chunk.
 LINES_PER_CHUNK = 2
 
@@ -88,6 +92,10 @@ def passages(words: list[int], ends: list[int], min_words: int = MIN_WORDS) -> l
     return sorted(runs)
 
 
+def _passage(lines: list[str], start: int, stop: int) -> bytes:
+    return "".join(lines[start:stop]).strip().encode("utf-8", "surrogatepass")
+
+
 def _places(docs: DataFrame, min_words: int, lines_per_chunk: int) -> DataFrame:
     """``digest, place``: every passage and where it stands."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -99,11 +107,10 @@ def _places(docs: DataFrame, min_words: int, lines_per_chunk: int) -> DataFrame:
                 lines = _lines(text.as_py() or "")
                 words = [len(line.split()) for line in lines]
                 for start, stop in passages(words, _chunk_ends(lines, words, min_words, lines_per_chunk), min_words):
-                    passage = "".join(lines[start:stop]).strip()
                     rows.append(i)
                     starts.append(start)
                     stops.append(stop)
-                    digests.append(blake2b(passage.encode("utf-8", "surrogatepass"), digest_size=16).digest())
+                    digests.append(blake2b(_passage(lines, start, stop), digest_size=16).digest())
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests, pa.binary()), batch["doc_id"].take(at), batch["row_key"].take(at), pa.array(starts, pa.int32()),
@@ -114,6 +121,38 @@ def _places(docs: DataFrame, min_words: int, lines_per_chunk: int) -> DataFrame:
             .select("digest", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "start", "stop").alias("place")))
 
 
+def unlike_passages(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``digest`` of the ``repeats`` (``digest, place``) whose passages in ``docs`` (``row_key, text``) differ in any byte.
+
+    Least and greatest passage of a digest are found before the shuffle, so a much repeated one moves once per task.
+    """
+    runs = (repeats.groupBy(F.col("place.row_key").alias("row_key"))
+            .agg(F.collect_set(F.struct("digest", "place.start", "place.stop")).alias("runs")))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests, found, size = [], [], 0
+
+        def filled() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(found, pa.binary())], ["digest", "passage"])
+
+        for batch in batches:
+            for text, held in zip(batch["text"], batch["runs"]):
+                lines = _lines(text.as_py() or "")
+                for run in held.as_py():
+                    digests.append(bytes(run["digest"]))
+                    found.append(_passage(lines, run["start"], run["stop"]))
+                    size += len(found[-1])
+                    if size >= COMPARED_BYTES:
+                        yield filled()
+                        digests, found, size = [], [], 0
+        yield filled()
+
+    return (docs.select("row_key", "text").join(runs, "row_key").select("text", "runs")
+            .mapInArrow(of_batches, "digest binary, passage binary")
+            .groupBy("digest").agg(F.min("passage").alias("least"), F.max("passage").alias("greatest"))
+            .where("least != greatest").select("digest"))
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) with repeats cut from ``text``, and ``removed_chunks``.
 
@@ -124,9 +163,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, lines_
     places = _places(keyed, min_words, lines_per_chunk)
     repeated = (places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("final"))
                 .where("first != final").select("digest", "first"))
+    repeats = save_table(places.join(repeated, "digest"), "repeats")
+    same = repeats.join(save_table(unlike_passages(keyed, repeats), "unlike_passages"), "digest", "left_anti")
     # A passage that repeats itself, line by line, also keeps its first place whole.
     within_first = (F.col("place.row_key") == F.col("first.row_key")) & (F.col("place.start") < F.col("first.stop"))
-    cuts = (places.join(repeated, "digest").where(~within_first)
+    cuts = (same.where(~within_first)
             .groupBy(F.col("place.row_key").alias("_row_key")).agg(F.collect_set(F.struct("place.start", "place.stop")).alias("_cuts")))
     names = docs.columns
     joined = (docs.withColumn("_row_key", row_key("doc_id", "text")).join(cuts, "_row_key", "left")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
 from linkrank.llm import line_dedup as ld
 
 
@@ -63,3 +66,14 @@ def test_repeats_just_long_enough_go_whole_between_foreign_lines(documents):
         own[doc_id] = "\n".join([line(9), *short, line(9)])
         rows.append((doc_id, own[doc_id]))
     assert {r.doc_id: r.text for r in ld.remove_repeated_passages(documents(rows)).collect()} == own
+
+
+def test_passages_with_one_digest_are_compared_byte_by_byte(documents):
+    rows = [(1, "one\ntwo\nthree"), (2, "zero\none\ntwo"), (3, "one\nTwo\n"), (4, None)]
+    docs = documents(rows).withColumn("row_key", F.col("doc_id").cast("string").cast("binary"))
+    place = lambda doc_id, start, stop: Row(row_key=str(doc_id).encode(), start=start, stop=stop)
+    # Digests made up for this test: "b" stands for different passages.
+    repeats = docs.sparkSession.createDataFrame(
+        [(b"a", place(1, 0, 2)), (b"a", place(2, 1, 3)), (b"b", place(1, 0, 2)), (b"b", place(3, 0, 2))],
+        "digest binary, place struct<row_key:binary,start:int,stop:int>")
+    assert [bytes(r.digest) for r in ld.unlike_passages(docs, repeats).collect()] == [b"b"]
