@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import analysis as an
+from linkrank.operators import betweenness as bt
 from linkrank.operators import bridges as br
 from linkrank.operators import iterative as it
 from linkrank.operators import landmarks as lm
@@ -139,6 +140,12 @@ def two_hop_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
     return rc.two_hop_reach(ranked_vertices(graph.edges, graph.dangling), graph.edges)
 
 
+def betweenness_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """The wiki's crossroads: pages on at least 2% of the shortest click paths between other pages."""
+    titles, edges = _wiki_nodes_edges(spark, root)
+    return bt.betweenness(titles, edges)
+
+
 def k_truss_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Truss number of each linked pair of the wiki graph."""
     _, edges = _wiki_nodes_edges(spark, root)
