@@ -2,10 +2,11 @@
 
 Each class has a model that spells words: the probability of a byte given the
 word's beginning.  Counts are numbers of documents, so repeated text counts
-once.  Counts are discounted, and what the discount frees is given out by the
-counts of both classes together.  So a beginning that few texts share says
-the same under both models, while a stem that only toxic texts use stands
-out whatever its ending.
+once.  Counts are discounted, and what the discount frees is given out by
+continuation counts that both classes share: after how many different beginnings
+with the same last two bytes does this byte come?  So a beginning that few texts
+share says the same under both models, while a stem that only toxic texts use
+stands out whatever its ending.
 
 A word's evidence is the difference of its two log-likelihoods.  Evidence
 under ``margin`` is noise and counts as none.  A text's evidence is the sum
@@ -54,6 +55,7 @@ class Spelling:
 
     prefix: np.ndarray      # hash of the word up to and with this byte
     before: np.ndarray      # hash of the word up to this byte
+    ending: np.ndarray      # this byte and the two before it within the word, as a number
     first: np.ndarray       # per document: index of its first entry; one more at the end
     words: np.ndarray       # index of the first entry of each word
     docs: slice
@@ -79,11 +81,13 @@ def spellings(column: pa.Array) -> Iterator[Spelling]:
         words = np.flatnonzero(opens[place])
         before = np.concatenate((np.zeros(1, U64), prefix[:-1])) if len(prefix) else prefix
         before[words] = 0
-        yield Spelling(prefix, before, np.searchsorted(place, at), words, docs)
+        own = data[place].astype(np.int64)
+        ending = own + sum(np.where(place - k >= base, data[np.maximum(place - k, 0)], 0).astype(np.int64) << 8 * k for k in (1, 2))
+        yield Spelling(prefix, before, ending, np.searchsorted(place, at), words, docs)
 
 
 def _documents_by_beginning(sample: DataFrame) -> DataFrame:
-    """``prefix, before, toxic_docs, other_docs`` over the sampled texts."""
+    """``prefix, before, ending, t, o`` over the sampled texts: numbers of toxic and other documents with each beginning."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,31 +98,40 @@ def _documents_by_beginning(sample: DataFrame) -> DataFrame:
                 prefix, at, group = np.unique(s.prefix[once], return_index=True, return_inverse=True)
                 is_toxic = toxic[s.docs][doc[once]]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(prefix.view(np.int64)), pa.array(s.before[once][at].view(np.int64)),
+                    pa.array(prefix.view(np.int64)), pa.array(s.before[once][at].view(np.int64)), pa.array(s.ending[once][at]),
                     pa.array(np.bincount(group, is_toxic, len(prefix)).astype(np.int64)),
                     pa.array(np.bincount(group, ~is_toxic, len(prefix)).astype(np.int64))],
-                    ["prefix", "before", "t", "o"])
+                    ["prefix", "before", "ending", "t", "o"])
 
-    return (sample.select("text", "toxic").mapInArrow(of_batches, "prefix long, before long, t long, o long")
-            .groupBy("prefix", "before").agg(F.sum("t").alias("t"), F.sum("o").alias("o")))
+    return (sample.select("text", "toxic").mapInArrow(of_batches, "prefix long, before long, ending long, t long, o long")
+            .groupBy("prefix", "before", "ending").agg(F.sum("t").alias("t"), F.sum("o").alias("o")))
+
+
+def continuations(counts: DataFrame) -> DataFrame:
+    """``ending, shared``: share of the last byte among all that follow the two before it, by different beginnings."""
+    beginnings = counts.groupBy("ending").agg(F.count(F.lit(1)).alias("own"))
+    context = F.shiftright("ending", 8).alias("context")
+    return (beginnings.select("ending", "own", context)
+            .join(beginnings.groupBy(context).agg(F.sum("own").alias("all")), "context")
+            .select("ending", (F.col("own") / F.col("all")).alias("shared")))
 
 
 def log_ratios(counts: DataFrame, discount: float = DISCOUNT) -> DataFrame:
     """``prefix, ratio``: log-likelihood under the toxic model less that under the other.
 
-    ``counts`` holds ``prefix, before, t, o``.  A beginning seen once has no
+    ``counts`` holds ``prefix, before, ending, t, o``.  A beginning seen once has no
     mass of its own in either model and is left out.
     """
     kept = lambda c: F.greatest(F.col(c) - discount, F.lit(0.0))
     sums = counts.groupBy("before").agg(F.sum("t").alias("all_t"), F.sum("o").alias("all_o"),
                                         F.sum(kept("t")).alias("kept_t"), F.sum(kept("o")).alias("kept_o"))
-    shared = (F.col("t") + F.col("o")) / (F.col("all_t") + F.col("all_o"))
+    shared = F.col("shared")
 
     def likelihood(c: str) -> Column:
         own = (kept(c) + (F.col(f"all_{c}") - F.col(f"kept_{c}")) * shared) / F.col(f"all_{c}")
         return F.when(F.col(f"all_{c}") > 0, F.greatest(own, shared * 1e-4)).otherwise(shared)
 
-    return (counts.join(sums, "before").where("t + o > 1")
+    return (counts.join(sums, "before").join(continuations(counts), "ending").where("t + o > 1")
             .select("prefix", F.log(likelihood("t") / likelihood("o")).alias("ratio")).where("ratio != 0"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 from linkrank.llm import toxicity
 
@@ -32,3 +33,15 @@ def test_empty_long_and_repeated_texts(spark, documents):
     assert model.score(documents(rows).limit(0), ["doc_id"]).count() == 0
     odd = documents([(1, "all fine here"), (1, "all fine here"), (2, "all fine here " * 100_000)])
     assert all(r.score < 0.5 for r in model.score(odd, ["doc_id"]).collect())
+
+
+def test_continuations_count_different_beginnings(documents):
+    texts = ["Banana bandana, ana", "banana BAN cabana", "nab \u00e9t\u00e9 a", "", None]
+    sample = documents(list(enumerate(texts))).selectExpr("text", "doc_id = 0 as toxic")
+    found = {r.ending: r.shared for r in toxicity.continuations(toxicity._documents_by_beginning(sample)).collect()}
+    words = {w.strip(",").encode() for t in texts for w in (t or "").lower().split()}
+    after = defaultdict(Counter)
+    for beginning in {w[:n] for w in words for n in range(1, len(w) + 1)}:
+        after[beginning[:-1][-2:]][beginning[-1]] += 1
+    expected = {int.from_bytes(two + bytes([b]), "big"): n / sum(c.values()) for two, c in after.items() for b, n in c.items()}
+    assert found == expected
