@@ -202,7 +202,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, marg
     # At most two times sample_docs ids.
     sample = save_table(docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id"), "labelled")
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(CURVE_SHARE)) == 0
-    found = log_ratios(_documents_by_beginning(sample.where(~for_curve))).toPandas()
+    counts = save_table(_documents_by_beginning(sample.where(~for_curve)), "beginnings")
+    found = log_ratios(counts).toPandas()
+    drop_saved(counts)
     model = ToxicityModel(found["prefix"].to_numpy(np.int64).view(U64), found["ratio"].to_numpy(float), margin, 1.0, 0.0)
     rest = model.score(sample.where(for_curve), ["toxic"]).toPandas()
     drop_saved(sample)
