@@ -194,6 +194,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts of the spans that pass their check, their digest, and all selected spans of each document."""
     found = find_personal_data(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("checked", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    count = lambda kind: F.size(F.filter("checked", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_as_text(F.col("checked")), 256).alias("base_sha256"),
                         _as_text(F.array_union("checked", "added")).alias("spans"))

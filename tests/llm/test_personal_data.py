@@ -45,6 +45,13 @@ def test_results_for_odd_tables(documents):
     assert sorted(len(r.checked) for r in one) == [0, 1, 1] and not any(r.added for r in one)
 
 
+def test_counts_tell_the_kinds_apart(spark, documents, tmp_path):
+    texts = {1: "10.0.0.1 and 10.0.0.2, mail a@b.cd", 2: "a@b.cd or +49 30 1234567 or +49 30 7654321", 3: "4111 1111 1111 1111", 4: None}
+    documents(list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = pd.personal_data_spans(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows} == {1: (1, 2, 0, 0), 2: (1, 0, 0, 2), 3: (0, 0, 1, 0), 4: (0, 0, 0, 0)}
+
+
 def test_trees_add_spans_of_familiar_form(documents):
     rng = random.Random(14)
     number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
