@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from linkrank.operators import betweenness as bt
 from linkrank.operators.betweenness import betweenness
 
 EDGES = "src string, dst string"
@@ -62,6 +63,21 @@ def test_a_sample_of_starts_comes_near(spark):
         assert abs(found.get(title, 0.0) - b) <= 4 * (b * (1 - b) / 100) ** 0.5 + 1e-3
 
 
+def test_searches_from_both_ends_give_exact_shares(spark):
+    edges = made_up_wiki(8, 40) + [("x1", "x2"), ("x2", "x3"), ("x3", "x4"), ("x4", "x5"), ("x5", "x6")]
+    titles = sorted({x for e in edges for x in e} | {"unlinked"})
+    number = {t: i for i, t in enumerate(titles)}
+    n = len(titles)
+    ends = [(i * n + j, i, j) for i in range(n) for j in range(n) if i != j]
+    pairs = spark.createDataFrame(ends, "start long, first long, last long")
+    links = spark.createDataFrame([(number[a], number[b]) for a, b in set(edges) if a != b], "page long, next long")
+    found = dict.fromkeys(titles, 0.0)
+    for part in bt._shares_of_pairs(pairs, links, links.selectExpr("next AS page", "page AS next")):
+        for r in part.groupBy("page").sum("share").collect():
+            found[titles[r[0]]] += r[1] / ((n - 1) * (n - 2))
+    assert all(abs(found[t] - b) < 1e-12 for t, b in exact_shares(titles, edges).items())
+
+
 def test_small_graphs_have_no_crossroads(spark):
     pages = lambda *titles: spark.createDataFrame([(t,) for t in titles], "title string")
     assert betweenness(pages("a", "b"), spark.createDataFrame([("a", "b")], EDGES)).count() == 0
