@@ -229,3 +229,20 @@ def test_seeded_pagerank_matches_single_seed_runs(spark, wiki):
         for title, value in want.items():
             if value > 1e-6:
                 assert got[(seed, title)] == pytest.approx(value, rel=1e-5)
+
+
+def test_seeded_pagerank_needs_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(it, "MAX_ROUNDS", 8 * it.COMBINED_ROUNDS)   # plain rounds would need about 150
+    rng = np.random.default_rng(4)
+    links = sorted({(int(a), int(b)) for a, b in rng.integers(0, 200, (1500, 2)) if a != 7})
+    edges = spark.createDataFrame([(f"p{a}", f"p{b}") for a, b in links], "src string, dst string")
+    nodes = spark.createDataFrame([(f"p{i}",) for i in range(200)], "title string")
+    seeds = spark.createDataFrame([("p3",), ("p7",), ("p3",)], "seed string")
+    got = {(r.seed, r.title): r.rank for r in it.seeded_pagerank(nodes, edges, seeds).collect()}
+    moves = np.zeros((200, 200))
+    for a, b in links:
+        moves[b, a] = 0.85 / sum(x == a for x, _ in links)
+    for seed in (3, 7):
+        want = np.linalg.solve(np.eye(200) - moves, 0.15 * np.eye(200)[seed])
+        for i, value in enumerate(want / want.sum()):
+            assert got.get((f"p{seed}", f"p{i}"), 0.0) == pytest.approx(value, rel=1e-6, abs=1e-12)
