@@ -10,7 +10,7 @@ the held-back examples passed.  Looser forms have no check that could label them
 they are no examples; those that overlap a selected span are not proposed.
 
 Everything is built from Spark SQL functions and Spark's own boosted trees.
-The trees learn from at most ``SAMPLE_SPANS`` spans.
+The trees and thresholds learn from every span that has a check.
 
 Defined cases: a null text is empty; texts without spans have empty lists;
 repeated rows get equal results; without examples of both outcomes only spans
@@ -19,6 +19,8 @@ that pass their check are selected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -30,10 +32,11 @@ from linkrank.sources.staging import save_table
 from linkrank.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_SPANS = 20_000
 MIN_PRECISION = 0.95
 #: Held-back examples of a kind from which a threshold can be told.
 MIN_EXAMPLES = 40
+#: Probabilities are told apart in so many steps.
+STEPS = 10_000
 CONTEXT_CHARS = 24
 
 LOCAL = "A-Za-z0-9._%+-"
@@ -122,44 +125,62 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
             .select("doc_id", "row_key", F.concat("known", F.filter("loose", lambda s: ~overlap(s))).alias("spans")))
 
 
-def _features(spans: DataFrame) -> DataFrame:
+def _described(spans: DataFrame) -> DataFrame:
     value, before, after = F.col("value"), F.substring("before", -1, 1), F.col("after")
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
     groups = F.split(value, "[^0-9A-Za-z]+")
-    described = spans.withColumns({
+    return spans.withColumns({
         "digits": F.length(_digits(value)), "letters": F.length(F.regexp_replace(value, "[^A-Za-z]", "")),
         "signs": F.length(F.regexp_replace(value, "[0-9A-Za-z]", "")), "groups": F.size(groups),
         "longest": F.array_max(F.transform(groups, lambda g: F.length(g))), "brackets": flag(value.contains("(")),
         "cue": flag(F.col("before").rlike(CUES)), "letter_before": flag(before.rlike(r"\p{L}")), "letter_after": flag(after.rlike(r"\p{L}")),
         "space_before": flag(before.rlike(r"^\s?$")), "space_after": flag(after.rlike(r"^\s?$"))})
+
+
+def _with_vector(described: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
 
 
-def lowest_threshold(pairs: list[tuple[float, float]]) -> float | None:
-    """Lowest of the probabilities in ``pairs`` (probability, label) from which on enough examples have label 1."""
-    ordered, passed, lowest = sorted(pairs, reverse=True), 0.0, None
-    for n, (p, label) in enumerate(ordered, 1):
-        passed += label
+def _probability() -> Column:
+    """The trees' probability that a span passes, rounded down to a step."""
+    return F.floor(vector_to_array("probability")[1] * STEPS) / STEPS
+
+
+def lowest_threshold(pairs: list[tuple]) -> float | None:
+    """Lowest of the probabilities in ``pairs`` from which on enough examples have label 1.
+
+    A pair is (probability, label), with the number of such examples after it where that isn't 1.
+    """
+    ordered, n, passed, lowest = sorted(pairs, reverse=True), 0, 0.0, None
+    for place, (p, label, *times) in enumerate(ordered, 1):
+        examples = times[0] if times else 1
+        n, passed = n + examples, passed + label * examples
         # Equal probabilities are selected together, so only the last of them can tell.
-        if n >= MIN_EXAMPLES and passed / n >= MIN_PRECISION and (n == len(ordered) or ordered[n][0] < p):
+        if n >= MIN_EXAMPLES and passed / n >= MIN_PRECISION and (place == len(ordered) or ordered[place][0] < p):
             lowest = p
     return lowest
 
 
-def fit_trees(spans: DataFrame, sample_spans: int = SAMPLE_SPANS):
-    """The fitted trees and the threshold of each kind that has one; (None, {}) without examples of both outcomes."""
-    order = F.xxhash64("value", "before")
-    sample = save_table(spans.where("checked is not null").orderBy(order).limit(sample_spans).coalesce(1), "span_sample")
+def fit_trees(spans: DataFrame):
+    """The fitted trees and the threshold of each kind that has one; (None, {}) without examples of both outcomes.
+
+    Examples with the same features and label are one row, weighted by their number.
+    """
     held_back = F.pmod(F.xxhash64("value"), F.lit(3)) == 0
-    examples = _features(sample).withColumn("label", F.col("checked").cast("double"))
-    training = examples.where(~held_back)
+    alike = [*FEATURES, "label", "held_back"]
+    examples = _with_vector(save_table(
+        _described(spans.where("checked is not null")).withColumns({"label": F.col("checked").cast("double"), "held_back": held_back})
+        .groupBy(*alike).agg(F.count(F.lit(1)).alias("examples")).orderBy(*alike), "span_examples"))
+    training = examples.where("not held_back")
     if training.select("label").distinct().count() < 2:
         return None, {}
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=5).fit(training)
-    scored = model.transform(examples.where(held_back)).select("kind", "label", vector_to_array("probability")[1].alias("p"))
-    by_kind: dict[int, list[tuple[float, float]]] = {}
+    # With fewer bins than this, Spark would look for places to split in a part of the rows only.
+    bins = max(32, math.isqrt(training.count()) + 1)
+    model = GBTClassifier(maxIter=8, maxDepth=4, maxBins=bins, seed=5, weightCol="examples").fit(training)
+    scored = model.transform(examples.where("held_back")).groupBy("kind", "label", _probability().alias("p")).agg(F.sum("examples").alias("n"))
+    by_kind: dict[int, list[tuple[float, float, int]]] = {}
     for r in scored.collect():
-        by_kind.setdefault(r.kind, []).append((r.p, r.label))
+        by_kind.setdefault(r.kind, []).append((r.p, r.label, r.n))
     thresholds = {kind: p for kind, pairs in by_kind.items() if (p := lowest_threshold(pairs)) is not None}
     return model, thresholds
 
@@ -185,7 +206,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     if not thresholds:
         return result.select("doc_id", "checked", nothing.alias("added"))
     least = F.element_at(F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair]), F.col("kind"))
-    added = (model.transform(_features(each.where("checked is null or not checked"))).where(vector_to_array("probability")[1] >= least)
+    added = (model.transform(_with_vector(_described(each.where("checked is null or not checked")))).where(_probability() >= least)
              .groupBy("row_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added")))
     return (result.join(added, "row_key", "left")
             .select("doc_id", "checked", F.coalesce("added", nothing).alias("added")))

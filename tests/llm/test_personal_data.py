@@ -63,9 +63,19 @@ def test_trees_add_spans_of_familiar_form(documents):
     assert [(s.kind, s.start) for s in found[900].added] == [(3, 12)]
 
 
+def test_trees_learn_from_every_span(spark):
+    # 200 telephone numbers among 60,000 addresses, all made up; a third of them is held back.
+    spans = spark.range(60_200).selectExpr(
+        "if(id < 200, 3, 1) AS kind", "CASE WHEN id < 200 THEN concat('+1 504 555 ', 1000 + id) WHEN id % 2 = 0 THEN concat('10.1.1.', id % 250) "
+        "ELSE concat(id + 1000, '.1.1.1') END AS value", "concat('at ', id, ' ') AS before", "' ' AS after", "id < 200 OR id % 2 = 0 AS checked")
+    model, thresholds = pd.fit_trees(spans)
+    assert model is not None and set(thresholds) == {1, 3}
+
+
 def test_threshold_is_not_set_within_equal_probabilities():
     assert pd.lowest_threshold([(0.9, 1.0)] * 50 + [(0.2, 1.0)] * 50 + [(0.2, 0.0)] * 500) == 0.9
     assert pd.lowest_threshold([(0.5, 1.0)] * 50 + [(0.5, 0.0)] * 50) is None
+    assert pd.lowest_threshold([(0.9, 1.0, 50), (0.2, 1.0, 50), (0.2, 0.0, 500)]) == 0.9
 
 
 def test_looser_forms_have_no_label_and_do_not_repeat_a_number(documents):
